@@ -19,18 +19,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 # Combining diacritical marks removed by the default fold.
 COMBINING_MARKS = "[\\u0300-\\u036f]"
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def nfkd(values: pa.Array) -> pa.Array:
     """Unicode NFKD decomposition of a string column."""
     return pc.utf8_normalize(values, "NFKD")
 
 
-@F.arrow_udf("array<string>")
+@F.arrow_udf(ArrayType(StringType()))
 def nfkd_list(values: pa.Array) -> pa.Array:
     """NFKD of every element of an ``array<string>`` column, nulls kept."""
     flat = pc.list_flatten(values)
@@ -47,7 +48,7 @@ def _casefold_one(text: str | None) -> str | None:
     return "".join(c for c in decomposed if not unicodedata.combining(c)).casefold()
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def casefold_text(values: pa.Array) -> pa.Array:
     """The casefold rule, per string (full case folding has no Arrow kernel)."""
     return pa.array([_casefold_one(v) for v in values.to_pylist()], pa.string())

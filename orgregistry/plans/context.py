@@ -96,3 +96,22 @@ class Registry:
     @cached_property
     def newest_subset(self) -> DataFrame:
         return self.newest_subset_records.select(*subset_ops.SUBSET_COLUMNS)
+
+    # --- newest subset views ---------------------------------------------------
+    @cached_property
+    def browse(self) -> DataFrame:
+        """The browse table of the newest subset (one row per key, with browse_pos)."""
+        from orgregistry.operators.search import browse_table
+
+        return browse_table(self.newest_subset_records)
+
+    @cached_property
+    def browse_records(self) -> DataFrame:
+        """The decoded record behind each browse row (the lowest row_pos per key)."""
+        return self.newest_subset_records.join(
+            self.browse.select("key", "row_pos"), ["key", "row_pos"], "left_semi")
+
+    @cached_property
+    def newest_subset_ids(self) -> DataFrame:
+        """Distinct (id, key) of the newest subset."""
+        return self.newest_subset.select("id", "key").distinct()

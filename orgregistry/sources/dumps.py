@@ -78,9 +78,10 @@ def parse_used_rows(raw: DataFrame, members: DataFrame) -> DataFrame:
     r1 = F.when(~is_v2, F.from_json("raw", schemas.V1_RECORD, schemas.JSON_OPTIONS))
     parsed = rows.select("release_id", "member", "member_pos", "row_pos", "schema_version",
                          "raw", r2.alias("r2"), r1.alias("r1"))
-    ok2 = F.col("r2").isNotNull() & F.col(f"r2.{schemas.CORRUPT}").isNull()
-    ok1 = F.col("r1").isNotNull() & F.col(f"r1.{schemas.CORRUPT}").isNull()
-    parsed_ok = F.when(is_v2, ok2).otherwise(ok1)
+    # A field of an unexpected type also fills the corrupt-record column, so only
+    # rows flagged there are checked again for being a JSON object at all.
+    corrupt = F.when(is_v2, F.col(f"r2.{schemas.CORRUPT}")).otherwise(F.col(f"r1.{schemas.CORRUPT}"))
+    parsed_ok = F.when(corrupt.isNull(), F.lit(True)).otherwise(F.json_object_keys("raw").isNotNull())
     id_var = F.when(is_v2, F.col("r2.id")).otherwise(F.col("r1.id"))
     id_str = F.when(F.schema_of_variant(id_var) == "STRING", F.variant_get(id_var, "$", "string"))
     with_id = parsed.withColumn("id", F.when(parsed_ok, id_str))
@@ -98,11 +99,13 @@ def decoded_records(raw: DataFrame, members: DataFrame | None = None) -> DataFra
     """The decoded records of every release in ``raw``, with ``key``.
 
     Columns: release_id, member, member_pos, row_pos, schema_version, raw, id, key,
-    r2, r1.
+    r2, r1. A release with a member of undecidable version fails as a whole and
+    contributes no records (see :func:`failed_releases`).
     """
     if members is None:
         members = detect_schema(raw)
-    parsed = parse_used_rows(raw, members)
+    parsed = parse_used_rows(raw, members).join(
+        F.broadcast(failed_releases(members)), "release_id", "left_anti")
     return (parsed.where(F.col("reason").isNull()).drop("reason")
             .withColumn("key", record_key(F.col("id"))))
 

@@ -1,0 +1,3 @@
+"""Reference statements (DuckDB dialect) stating what some jobs return."""
+
+ORACLES: dict[str, str] = {}

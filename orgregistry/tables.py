@@ -31,3 +31,22 @@ class Tables:
         if name in TABLE_NAMES:
             return self.read(name)
         raise AttributeError(name)
+
+    def stream(self, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+        """A table read as a stream of its files, with the schema of the stored table.
+
+        A table stored as a folder of part files streams that folder; a table
+        stored as a single file streams its folder, restricted to that file name.
+        """
+        from pyarrow.fs import FileType
+
+        from orgregistry.sinks.files import _fs
+
+        path = self.path(name)
+        schema = self.spark.read.parquet(path).schema
+        reader = (self.spark.readStream.schema(schema)
+                  .option("maxFilesPerTrigger", max_files_per_trigger))
+        fs, local = _fs(path)
+        if fs.get_file_info(local).type == FileType.Directory:
+            return reader.parquet(path)
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(self.root)
