@@ -225,3 +225,77 @@ def multi_region_subsets(spark: SparkSession, root: str,
     reg = Registry(spark, root)
     out = subset_ops.multi_region_subsets(reg.newest_decoded, reg.newest_members, regions)
     return out.select("region", "row_pos", "key")
+
+
+# --- reference statements (DuckDB) -----------------------------------------------------
+# The member table and the decoded records, as common table expressions over the
+# raw_records view; the statements below build on them.
+
+MEMBERS_SQL = """
+members AS (
+  SELECT release_id, member, member_pos,
+         CASE WHEN json_valid(first_raw) AND json_type(first_raw) = 'OBJECT'
+                   AND list_contains(json_keys(first_raw), 'locations') THEN 'v2'
+              WHEN json_valid(first_raw) AND json_type(first_raw) = 'OBJECT'
+                   AND list_contains(json_keys(first_raw), 'addresses') THEN 'v1'
+              ELSE 'error' END AS schema_version
+  FROM (SELECT release_id, member, member_pos, arg_min(raw, row_pos) AS first_raw
+        FROM raw_records
+        WHERE suffix(member, '.json') AND NOT starts_with(member, '__MACOSX')
+        GROUP BY release_id, member, member_pos)),
+flagged AS (
+  SELECT *, schema_version <> 'error' AND row_number() OVER (
+              PARTITION BY release_id, schema_version ORDER BY member_pos DESC) = 1 AS used
+  FROM members)"""
+
+DECODED_SQL = MEMBERS_SQL + """,
+decoded AS (
+  SELECT r.release_id, r.member, r.row_pos, r.raw, f.schema_version, r.raw ->> '$.id' AS id,
+         regexp_extract(rtrim(r.raw ->> '$.id', '/'), '[^/]*$') AS key
+  FROM raw_records r JOIN flagged f USING (release_id, member)
+  WHERE f.used
+    AND r.release_id NOT IN (SELECT release_id FROM flagged WHERE schema_version = 'error')
+    AND json_valid(r.raw) AND json_type(r.raw) = 'OBJECT'
+    AND json_type(r.raw, '$.id') = 'VARCHAR' AND trim(r.raw ->> '$.id') <> '')"""
+
+REGION_SUBSET_SQL = "WITH " + DECODED_SQL + """,
+in_v2 AS (
+  SELECT release_id, id FROM decoded d
+  WHERE schema_version = 'v2' AND EXISTS (
+    SELECT 1 FROM unnest(CAST(json_extract(d.raw, '$.locations') AS JSON[])) AS t(l)
+    WHERE l ->> '$.geonames_details.country_code' = 'DE'
+      AND (l ->> '$.geonames_details.country_subdivision_code' = 'SN'
+           OR l ->> '$.geonames_details.country_subdivision_name' = 'Saxony'))),
+in_v1 AS (
+  SELECT release_id, id FROM decoded d
+  WHERE schema_version = 'v1' AND (
+    EXISTS (SELECT 1 FROM unnest(CAST(json_extract(d.raw, '$.addresses') AS JSON[])) AS t(a)
+            WHERE a ->> '$.geonames_city.geonames_admin1.id' = '2842566')
+    OR (d.raw ->> '$.country.country_code' = 'DE' AND EXISTS (
+            SELECT 1 FROM unnest(CAST(json_extract(d.raw, '$.addresses') AS JSON[])) AS t(a)
+            WHERE a ->> '$.state_code' = 'DE-SN' OR a ->> '$.state' = 'Saxony')))),
+ids AS (SELECT * FROM in_v2 UNION SELECT * FROM in_v1),
+preferred AS (SELECT release_id, max(schema_version) AS schema_version FROM flagged
+              WHERE used GROUP BY release_id)
+SELECT d.release_id, d.row_pos, d.key, d.schema_version, d.raw
+FROM decoded d JOIN preferred p USING (release_id, schema_version)
+WHERE (d.release_id, d.id) IN (SELECT (release_id, id) FROM ids)
+"""
+
+DETECT_SCHEMA_SQL = "WITH " + MEMBERS_SQL + """
+SELECT release_id, member, member_pos, schema_version, used FROM flagged
+"""
+
+RECORD_KEY_SQL = "WITH " + DECODED_SQL + """
+SELECT release_id, member, row_pos, key FROM decoded
+"""
+
+DUMP_ROW_QUARANTINE_SQL = "WITH " + MEMBERS_SQL + """
+SELECT r.release_id, r.member, r.row_pos,
+       CASE WHEN NOT json_valid(r.raw) OR json_type(r.raw) <> 'OBJECT' THEN 'unparsable'
+            ELSE 'null_id' END AS reason
+FROM raw_records r JOIN flagged f USING (release_id, member)
+WHERE f.used AND (NOT json_valid(r.raw) OR json_type(r.raw) <> 'OBJECT'
+                  OR coalesce(json_type(r.raw, '$.id'), 'NULL') <> 'VARCHAR'
+                  OR trim(r.raw ->> '$.id') = '')
+"""
