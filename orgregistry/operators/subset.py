@@ -14,13 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgregistry.config import SAXONY, Region
-from orgregistry.session import checked_broadcast
 from orgregistry.sources.dumps import decoded_preferred
 
-# Bound on broadcast tables of region ids; above it the semi-join shuffles.
-MAX_BROADCAST_IDS = 5_000_000
-
-
 def in_region_v2(region: Region) -> Column:
     """Some single v2 location has the country and the subdivision code or name."""
     def matches(loc: Column) -> Column:
@@ -66,9 +61,11 @@ def region_subset_records(decoded: DataFrame, members: DataFrame,
 
     The subset is stored in the release's preferred version; a record belongs to
     it when its id matches the region in either used member of that release. The
-    id set is region-sized and is broadcast behind a size check.
+    id set is region-sized: adaptive execution measures it after its aggregation
+    and broadcasts it when it is below the broadcast threshold, and otherwise
+    keeps a shuffled join, so the choice rests on the measured size.
     """
-    ids = checked_broadcast(region_ids(decoded, region), MAX_BROADCAST_IDS)
+    ids = region_ids(decoded, region)
     return decoded_preferred(decoded, members).join(ids, ["release_id", "id"], "left_semi")
 
 
@@ -94,7 +91,6 @@ def multi_region_subsets(decoded: DataFrame, members: DataFrame,
     tagged = (decoded.select("release_id", "id", F.explode(F.filter(names, lambda n: n.isNotNull()))
                              .alias("region"))
               .distinct())
-    ids = checked_broadcast(tagged, MAX_BROADCAST_IDS)
     return (decoded_preferred(decoded, members)
-            .join(ids, ["release_id", "id"])
+            .join(tagged, ["release_id", "id"])
             .select("region", "release_id", "row_pos", "key", "id", "schema_version", "raw"))

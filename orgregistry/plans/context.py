@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgregistry.config import SAXONY, Region
+from orgregistry.session import cut_lineage
 from orgregistry.operators import subset as subset_ops
 from orgregistry.sources import dumps, releases
 from orgregistry.tables import Tables
@@ -46,7 +47,9 @@ class Registry:
     # --- all releases -------------------------------------------------------------
     @cached_property
     def members(self) -> DataFrame:
-        return dumps.detect_schema(self.tables.raw_records)
+        """The member table, materialized once: it has one row per archive member, and
+        every later stage joins it (broadcast) instead of aggregating the dumps again."""
+        return cut_lineage(dumps.detect_schema(self.tables.raw_records))
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -62,15 +65,15 @@ class Registry:
 
     # --- one release --------------------------------------------------------------
     def release_members(self, release_id: int | None) -> DataFrame:
-        return dumps.detect_schema(self.release_raw(release_id))
+        return cut_lineage(dumps.detect_schema(self.release_raw(release_id)))
 
     def release_decoded(self, release_id: int | None) -> DataFrame:
         raw = self.release_raw(release_id)
-        return dumps.decoded_records(raw, dumps.detect_schema(raw))
+        return dumps.decoded_records(raw, self.release_members(release_id))
 
     def release_subset(self, release_id: int | None, region: Region | None = None) -> DataFrame:
         raw = self.release_raw(release_id)
-        members = dumps.detect_schema(raw)
+        members = self.release_members(release_id)
         return subset_ops.region_subset(dumps.decoded_records(raw, members), members,
                                         region or self.region)
 

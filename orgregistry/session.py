@@ -21,6 +21,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    # Joins whose small side measures below this after a shuffle become broadcast
+    # joins at run time; larger sides keep a shuffled join.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    # Record text is parsed per row, which costs far more than reading it, so small
+    # inputs are still split across all cores.
+    "spark.sql.files.openCostInBytes": "1MB",
 }
 
 

@@ -34,15 +34,17 @@ def _version_of(first_raw: Column) -> Column:
 def detect_schema(raw: DataFrame) -> DataFrame:
     """One row per JSON member with its schema version and whether it is used.
 
-    The member's first record is its lowest ``row_pos`` (found by a partial
-    ``min_by`` aggregation). ``used`` marks the highest ``member_pos`` per release
-    and version, never an ``error`` member.
+    The member's first record is its lowest ``row_pos``: a hash aggregation finds
+    that position per member (no sort of the records), and a broadcast join with
+    the resulting member-sized table fetches those few texts. ``used`` marks the
+    highest ``member_pos`` per release and version, never an ``error`` member.
     """
-    firsts = (json_member_rows(raw)
-              .groupBy("release_id", "member", "member_pos")
-              .agg(F.min_by("raw", "row_pos").alias("first_raw")))
+    rows = json_member_rows(raw)
+    first_pos = rows.groupBy("release_id", "member", "member_pos").agg(F.min("row_pos").alias("row_pos"))
+    firsts = rows.select("release_id", "member", "row_pos", F.col("raw").alias("first_raw")).join(
+        F.broadcast(first_pos), ["release_id", "member", "row_pos"])
     versions = firsts.select("release_id", "member", "member_pos",
-                             _version_of(F.col("first_raw")).alias("schema_version"))
+                             _version_of(F.col("first_raw")).alias("schema_version")).distinct()
     last = Window.partitionBy("release_id", "schema_version").orderBy(F.col("member_pos").desc())
     return versions.withColumn(
         "used", (F.col("schema_version") != "error") & (F.row_number().over(last) == 1))
