@@ -180,7 +180,11 @@ def _facets_ok() -> Column:
 def _candidates(browse: DataFrame, requests: DataFrame, text_only: bool) -> DataFrame:
     reqs = prepared_requests(requests)
     probes = _request_probes(reqs, text_only)
-    index = _gram_index(browse).unionByName(_facet_probes(browse))
+    if text_only:
+        everything = browse.select("key", F.lit(MATCH_ALL).alias("probe"))
+    else:
+        everything = _facet_probes(browse)
+    index = _gram_index(browse).unionByName(everything)
     pairs = probes.join(index, "probe").drop("probe").dropDuplicates(["request_id", "key"])
     return pairs.join(browse, "key")
 
