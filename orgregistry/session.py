@@ -63,8 +63,15 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder (reliable, not local)."""
-    return df.checkpoint(eager=True)
+    """Materialize ``df`` as a Parquet table in a fresh folder of the shared folder.
+
+    Reading the written table back cuts the lineage (a lost executor never forces
+    recomputation upstream) and, unlike ``Dataset.checkpoint``, carries no claim
+    about its partitioning into later joins.
+    """
+    folder = fresh_dir(df.sparkSession, "stage")
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
 
 
 def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
