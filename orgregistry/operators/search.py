@@ -49,20 +49,24 @@ def browse_table(subset_records: DataFrame) -> DataFrame:
 
     Columns: key, display_name, primary_city, types, status, terms, browse_pos,
     plus id and row_pos. ``terms`` are every name, then the id, then the key,
-    folded by the default rule, repeats kept.
+    folded by the default rule, repeats kept. The lowest row per key is chosen by
+    a ``min_by`` aggregation, which combines map-side, so a key repeated very
+    often never gathers its copies in one task.
     """
-    first = Window.partitionBy("key").orderBy("row_pos")
-    records = (subset_records.withColumn("_n", F.row_number().over(first))
-               .where(F.col("_n") == 1).drop("_n"))
     raw_terms = F.concat(name_values(), F.array(F.coalesce(F.col("id"), F.lit("")), F.col("key")))
-    rows = records.select(
-        "key", "id", "row_pos",
-        fields.display_name().alias("display_name"),
-        fields.primary_city().alias("primary_city"),
-        fields.types().alias("types"),
-        fields.raw_status().alias("status"),
-        fold_all(raw_terms).alias("terms"))
-    return with_global_position(rows, browse_order_key(), "browse_pos")
+    rows = subset_records.select(
+        "key", "row_pos", F.struct(
+            F.col("id"),
+            F.col("row_pos"),
+            fields.display_name().alias("display_name"),
+            fields.primary_city().alias("primary_city"),
+            fields.types().alias("types"),
+            fields.raw_status().alias("status"),
+            raw_terms.alias("raw_terms")).alias("b"))
+    firsts = rows.groupBy("key").agg(F.min_by("b", "row_pos").alias("b"))
+    browse = firsts.select("key", "b.id", "b.row_pos", "b.display_name", "b.primary_city", "b.types",
+                           "b.status", fold_all(F.col("b.raw_terms")).alias("terms"))
+    return with_global_position(browse, browse_order_key(), "browse_pos")
 
 
 # --- facet filters ------------------------------------------------------------

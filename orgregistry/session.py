@@ -72,16 +72,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     folder = fresh_dir(df.sparkSession, "stage")
     df.write.parquet(folder)
     return df.sparkSession.read.parquet(folder)
-
-
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when it holds at most ``max_rows`` rows.
-
-    The table is first written to the checkpoint folder so that counting it and
-    joining with it read the same small result instead of recomputing it.
-    Beyond the bound the table is returned unhinted and the join shuffles.
-    """
-    small = cut_lineage(df)
-    if small.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(small)
-    return small
