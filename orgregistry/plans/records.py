@@ -227,7 +227,7 @@ def multi_region_subsets(spark: SparkSession, root: str,
     return out.select("region", "row_pos", "key")
 
 
-# --- reference statements (DuckDB) -----------------------------------------------------
+# --- expected results as DuckDB statements ----------------------------------------------
 # The member table and the decoded records, as common table expressions over the
 # raw_records view; the statements below build on them.
 
