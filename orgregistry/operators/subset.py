@@ -55,18 +55,34 @@ def region_ids(decoded: DataFrame, region: Region = SAXONY) -> DataFrame:
     return decoded.where(in_region(region)).select("release_id", "id").distinct()
 
 
+def dual_version_releases(members: DataFrame) -> list[int]:
+    """Releases that use both a v1 and a v2 member (a bounded list: one per release)."""
+    rows = (members.where("used").groupBy("release_id")
+            .agg(F.count_distinct("schema_version").alias("n")).where(F.col("n") > 1)
+            .select("release_id").collect())
+    return sorted(int(r[0]) for r in rows)
+
+
 def region_subset_records(decoded: DataFrame, members: DataFrame,
                           region: Region = SAXONY) -> DataFrame:
     """Decoded records (all columns) forming the region's subset of each release.
 
     The subset is stored in the release's preferred version; a record belongs to
-    it when its id matches the region in either used member of that release. The
-    id set is region-sized: adaptive execution measures it after its aggregation
-    and broadcasts it when it is below the broadcast threshold, and otherwise
-    keeps a shuffled join, so the choice rests on the measured size.
+    it when its id matches the region in either used member of that release.
+    Only releases that carry both versions need that union of ids: there the
+    region-sized id set is joined back (adaptive execution broadcasts it once its
+    measured size is small, and keeps a shuffled join otherwise). Every other
+    release is filtered row by row, so its records are parsed once.
     """
-    ids = region_ids(decoded, region)
-    return decoded_preferred(decoded, members).join(ids, ["release_id", "id"], "left_semi")
+    preferred = decoded_preferred(decoded, members)
+    dual = dual_version_releases(members)
+    if not dual:
+        return preferred.where(in_region(region))
+    in_dual = F.col("release_id").isin(dual)
+    single = preferred.where(~in_dual & in_region(region))
+    ids = region_ids(decoded.where(in_dual), region)
+    both = preferred.where(in_dual).join(ids, ["release_id", "id"], "left_semi")
+    return single.unionByName(both)
 
 
 SUBSET_COLUMNS = ("release_id", "member", "row_pos", "key", "schema_version", "id", "raw")
