@@ -78,8 +78,11 @@ def parse_used_rows(raw: DataFrame, members: DataFrame) -> DataFrame:
     is_v2 = F.col("schema_version") == "v2"
     r2 = F.when(is_v2, F.from_json("raw", schemas.V2_RECORD, schemas.JSON_OPTIONS))
     r1 = F.when(~is_v2, F.from_json("raw", schemas.V1_RECORD, schemas.JSON_OPTIONS))
-    parsed = rows.select("release_id", "member", "member_pos", "row_pos", "schema_version",
-                         "raw", r2.alias("r2"), r1.alias("r1"))
+    # Each text is parsed once: the parsed structs come out of a generator, and
+    # the optimizer never moves later filters below a generator, so conditions on
+    # the parse result cannot copy the parse into the scan or the join.
+    parsed = rows.select("release_id", "member", "member_pos", "row_pos", "schema_version", "raw",
+                         F.inline(F.array(F.struct(r2.alias("r2"), r1.alias("r1")))))
     # A field of an unexpected type also fills the corrupt-record column, so only
     # rows flagged there are checked again for being a JSON object at all.
     corrupt = F.when(is_v2, F.col(f"r2.{schemas.CORRUPT}")).otherwise(F.col(f"r1.{schemas.CORRUPT}"))
