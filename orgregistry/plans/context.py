@@ -91,14 +91,17 @@ class Registry:
         return dumps.decoded_preferred(self.newest_decoded, self.newest_members)
 
     @cached_property
-    def newest_subset_records(self) -> DataFrame:
-        """Decoded records (with parsed structs) of the newest subset's rows."""
-        return subset_ops.region_subset_records(self.newest_decoded, self.newest_members,
-                                                self.region)
+    def newest_subset(self) -> DataFrame:
+        """The newest release's subset, materialized once: every newest-release job
+        (browse table, links, companions, publishing) starts from this region-sized
+        table instead of decoding the release again."""
+        rows = subset_ops.region_subset_records(self.newest_decoded, self.newest_members, self.region)
+        return cut_lineage(rows.select(*subset_ops.SUBSET_COLUMNS))
 
     @cached_property
-    def newest_subset(self) -> DataFrame:
-        return self.newest_subset_records.select(*subset_ops.SUBSET_COLUMNS)
+    def newest_subset_records(self) -> DataFrame:
+        """The newest subset's rows with their parsed structs."""
+        return dumps.parse_records(self.newest_subset)
 
     # --- newest subset views ---------------------------------------------------
     @cached_property

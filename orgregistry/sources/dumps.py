@@ -66,6 +66,19 @@ def release_schemas(members: DataFrame) -> DataFrame:
             .agg(F.max("schema_version").alias("schema_version")))
 
 
+def parse_records(rows: DataFrame) -> DataFrame:
+    """Add ``r2`` and ``r1``: ``raw`` parsed under the schema of its ``schema_version``.
+
+    Each text is parsed once: the parsed structs come out of a generator, and the
+    optimizer never moves later filters below a generator, so conditions on the
+    parse result cannot copy the parse into the scan or into a join.
+    """
+    is_v2 = F.col("schema_version") == "v2"
+    r2 = F.when(is_v2, F.from_json("raw", schemas.V2_RECORD, schemas.JSON_OPTIONS))
+    r1 = F.when(~is_v2, F.from_json("raw", schemas.V1_RECORD, schemas.JSON_OPTIONS))
+    return rows.select("*", F.inline(F.array(F.struct(r2.alias("r2"), r1.alias("r1")))))
+
+
 def parse_used_rows(raw: DataFrame, members: DataFrame) -> DataFrame:
     """Rows of used members with the record parsed under its version's schema.
 
@@ -75,16 +88,10 @@ def parse_used_rows(raw: DataFrame, members: DataFrame) -> DataFrame:
     parses runs per row.
     """
     rows = raw.join(F.broadcast(used_members(members)), ["release_id", "member"])
-    is_v2 = F.col("schema_version") == "v2"
-    r2 = F.when(is_v2, F.from_json("raw", schemas.V2_RECORD, schemas.JSON_OPTIONS))
-    r1 = F.when(~is_v2, F.from_json("raw", schemas.V1_RECORD, schemas.JSON_OPTIONS))
-    # Each text is parsed once: the parsed structs come out of a generator, and
-    # the optimizer never moves later filters below a generator, so conditions on
-    # the parse result cannot copy the parse into the scan or the join.
-    parsed = rows.select("release_id", "member", "member_pos", "row_pos", "schema_version", "raw",
-                         F.inline(F.array(F.struct(r2.alias("r2"), r1.alias("r1")))))
+    parsed = parse_records(rows)
     # A field of an unexpected type also fills the corrupt-record column, so only
     # rows flagged there are checked again for being a JSON object at all.
+    is_v2 = F.col("schema_version") == "v2"
     corrupt = F.when(is_v2, F.col(f"r2.{schemas.CORRUPT}")).otherwise(F.col(f"r1.{schemas.CORRUPT}"))
     parsed_ok = F.when(corrupt.isNull(), F.lit(True)).otherwise(F.json_object_keys("raw").isNotNull())
     id_var = F.when(is_v2, F.col("r2.id")).otherwise(F.col("r1.id"))
