@@ -299,3 +299,53 @@ WHERE f.used AND (NOT json_valid(r.raw) OR json_type(r.raw) <> 'OBJECT'
                   OR coalesce(json_type(r.raw, '$.id'), 'NULL') <> 'VARCHAR'
                   OR trim(r.raw ->> '$.id') = '')
 """
+
+DISPLAY_NAME_SQL = "WITH " + DECODED_SQL + """,
+named AS (SELECT *, CAST(json_extract(raw, '$.names') AS JSON[]) AS names FROM decoded)
+SELECT release_id, member, row_pos,
+       CASE WHEN schema_version = 'v2' THEN
+              CASE WHEN len(list_filter(coalesce(names, []), lambda n:
+                            list_contains(CAST(json_extract(n, '$.types') AS VARCHAR[]), 'display'))) > 0
+                   THEN coalesce(list_filter(names, lambda n:
+                            list_contains(CAST(json_extract(n, '$.types') AS VARCHAR[]), 'display'))[1]
+                            ->> '$.value', '')
+                   WHEN len(coalesce(names, [])) > 0 THEN coalesce(names[1] ->> '$.value', '')
+                   ELSE key END
+            WHEN coalesce(raw ->> '$.name', '') <> '' THEN raw ->> '$.name'
+            ELSE key END AS display_name
+FROM named
+"""
+
+PRIMARY_CITY_SQL = "WITH " + DECODED_SQL + """,
+cities AS (
+  SELECT *, CASE WHEN schema_version = 'v2'
+                 THEN list_transform(CAST(json_extract(raw, '$.locations') AS JSON[]),
+                                     lambda l: l ->> '$.geonames_details.name')
+                 ELSE list_transform(CAST(json_extract(raw, '$.addresses') AS JSON[]),
+                                     lambda a: a ->> '$.city') END AS cities
+  FROM decoded)
+SELECT release_id, member, row_pos,
+       coalesce(list_filter(coalesce(cities, []), lambda c: c IS NOT NULL AND c <> '')[1], '')
+         AS primary_city
+FROM cities
+"""
+
+CORE_ATTRIBUTES_SQL = "WITH " + DECODED_SQL + """
+SELECT release_id, member, row_pos,
+       coalesce(CAST(json_extract(raw, '$.types') AS VARCHAR[]), []) AS types,
+       coalesce(raw ->> '$.status', '') AS status,
+       coalesce(raw ->> '$.established', '') AS established,
+       CASE WHEN schema_version = 'v2' THEN coalesce(raw ->> '$.admin.created.date', '') ELSE '' END
+         AS created,
+       CASE WHEN schema_version = 'v2' THEN coalesce(raw ->> '$.admin.last_modified.date', '') ELSE '' END
+         AS modified
+FROM decoded
+"""
+
+LOCATION_LABEL_SQL = "WITH " + DECODED_SQL + """
+SELECT release_id, member, row_pos,
+       concat_ws(', ', nullif(d ->> '$.name', ''), nullif(d ->> '$.country_subdivision_name', ''),
+                 nullif(d ->> '$.country_name', '')) AS location_label
+FROM (SELECT *, json_extract(CAST(json_extract(raw, '$.locations') AS JSON[])[1], '$.geonames_details') AS d
+      FROM decoded WHERE schema_version = 'v2')
+"""

@@ -98,3 +98,14 @@ def test_latest_companion_wins_and_zero_fill(spark):
         browse, comp_ops.companion_refresh(ids, companions, "works_index")).collect()}
     assert (metrics["k1"].has_companion, metrics["k1"].works_count, metrics["k1"].cited_by_count) == (True, 0, 0)
     assert (metrics["k2"].has_companion, metrics["k2"].works_count) == (False, None)
+
+
+def test_companion_jobs_match_reference_sql(spark, duck, sf001):
+    from orgregistry.plans import history
+    from tests.conftest import duck_rows, spark_rows
+
+    assert (spark_rows(comp_jobs.companion_missing(spark, sf001))
+            == duck_rows(duck, comp_jobs.COMPANION_MISSING_SQL))
+    assert (spark_rows(comp_jobs.companion_match(spark, sf001))
+            == duck_rows(duck, comp_jobs.COMPANION_MATCH_SQL))
+    assert spark_rows(history.latest_release(spark, sf001)) == duck_rows(duck, history.LATEST_RELEASE_SQL)
