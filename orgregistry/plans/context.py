@@ -23,10 +23,14 @@ from orgregistry.tables import Tables
 class Registry:
     """Inputs and derived tables of one registry folder."""
 
-    def __init__(self, spark: SparkSession, root: str, region: Region = SAXONY):
+    def __init__(self, spark: SparkSession, root: str, region: Region = SAXONY,
+                 release_id: int | None = None):
+        """``release_id`` pins the release that the newest-release views describe;
+        by default it is the newest release of the catalog."""
         self.spark = spark
         self.tables = Tables(spark, root)
         self.region = region
+        self.pinned_release = release_id
 
     # --- releases ---------------------------------------------------------------
     @cached_property
@@ -35,6 +39,8 @@ class Registry:
 
     @cached_property
     def latest_id(self) -> int | None:
+        if self.pinned_release is not None:
+            return self.pinned_release
         return releases.latest_release_id(self.catalog)
 
     def release_raw(self, release_id: int | None) -> DataFrame:
