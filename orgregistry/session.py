@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 # Settings every job relies on: UTC timestamps, adaptive execution with skew
 # handling, and Arrow for the one vectorized UDF.
 RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
