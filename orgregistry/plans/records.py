@@ -258,6 +258,34 @@ decoded AS (
     AND json_valid(r.raw) AND json_type(r.raw) = 'OBJECT'
     AND json_type(r.raw, '$.id') = 'VARCHAR' AND trim(r.raw ->> '$.id') <> '')"""
 
+OBJECT_ROWS_SQL = """,
+objects AS (
+  SELECT r.release_id, r.member, r.row_pos, r.raw, f.schema_version,
+         CASE WHEN json_type(r.raw, '$.id') = 'VARCHAR' THEN r.raw ->> '$.id' END AS id
+  FROM raw_records r JOIN flagged f USING (release_id, member)
+  WHERE f.used
+    AND r.release_id NOT IN (SELECT release_id FROM flagged WHERE schema_version = 'error')
+    AND json_valid(r.raw) AND json_type(r.raw) = 'OBJECT')"""
+
+V2_IN_REGION_SQL = """EXISTS (
+    SELECT 1 FROM unnest(CAST(json_extract(d.raw, '$.locations') AS JSON[])) AS t(l)
+    WHERE l ->> '$.geonames_details.country_code' = 'DE'
+      AND (l ->> '$.geonames_details.country_subdivision_code' = 'SN'
+           OR l ->> '$.geonames_details.country_subdivision_name' = 'Saxony'))"""
+
+V1_IN_REGION_SQL = """(
+    EXISTS (SELECT 1 FROM unnest(CAST(json_extract(d.raw, '$.addresses') AS JSON[])) AS t(a)
+            WHERE a ->> '$.geonames_city.geonames_admin1.id' = '2842566')
+    OR (d.raw ->> '$.country.country_code' = 'DE' AND EXISTS (
+            SELECT 1 FROM unnest(CAST(json_extract(d.raw, '$.addresses') AS JSON[])) AS t(a)
+            WHERE a ->> '$.state_code' = 'DE-SN' OR a ->> '$.state' = 'Saxony')))"""
+
+REGION_FILTER_V2_SQL = "WITH " + MEMBERS_SQL + OBJECT_ROWS_SQL + """
+SELECT release_id, row_pos, id FROM objects d WHERE schema_version = 'v2' AND """ + V2_IN_REGION_SQL + "\n"
+
+REGION_FILTER_V1_SQL = "WITH " + MEMBERS_SQL + OBJECT_ROWS_SQL + """
+SELECT release_id, row_pos, id FROM objects d WHERE schema_version = 'v1' AND """ + V1_IN_REGION_SQL + "\n"
+
 REGION_SUBSET_SQL = "WITH " + DECODED_SQL + """,
 in_v2 AS (
   SELECT release_id, id FROM decoded d
@@ -349,3 +377,52 @@ SELECT release_id, member, row_pos,
 FROM (SELECT *, json_extract(CAST(json_extract(raw, '$.locations') AS JSON[])[1], '$.geonames_details') AS d
       FROM decoded WHERE schema_version = 'v2')
 """
+
+ALL_CITIES_SQL = "WITH " + DECODED_SQL + """,
+cities AS (
+  SELECT *, list_filter(coalesce(CASE WHEN schema_version = 'v2'
+                 THEN list_transform(CAST(json_extract(raw, '$.locations') AS JSON[]),
+                                     lambda l: l ->> '$.geonames_details.name')
+                 ELSE list_transform(CAST(json_extract(raw, '$.addresses') AS JSON[]),
+                                     lambda a: a ->> '$.city') END, []),
+                 lambda c: c IS NOT NULL AND c <> '') AS cities
+  FROM decoded)
+SELECT release_id, member, row_pos,
+       list_filter(cities, lambda c, i: list_position(cities, c) = i) AS cities
+FROM cities
+"""
+
+ACRONYMS_SQL = "WITH " + DECODED_SQL + """
+SELECT release_id, member, row_pos,
+       CASE WHEN schema_version = 'v2'
+            THEN list_transform(list_filter(coalesce(CAST(json_extract(raw, '$.names') AS JSON[]), []),
+                                            lambda n: list_contains(CAST(json_extract(n, '$.types') AS VARCHAR[]),
+                                                                    'acronym')),
+                                lambda n: n ->> '$.value')
+            ELSE coalesce(CAST(json_extract(raw, '$.acronyms') AS VARCHAR[]), []) END AS acronyms
+FROM decoded
+"""
+
+RELATIONSHIPS_BY_TYPE_SQL = "WITH " + DECODED_SQL + """,
+edges AS (
+  SELECT release_id, member, row_pos,
+         list_transform(coalesce(CAST(json_extract(raw, '$.relationships') AS JSON[]), []),
+                        lambda r: {'t': lower(r ->> '$.type'),
+                                   'k': regexp_extract(rtrim(r ->> '$.id', '/'), '[^/]*$')}) AS rels
+  FROM decoded),
+lists AS (
+  SELECT release_id, member, row_pos,
+         list_transform(list_filter(rels, lambda r: r.t = 'parent' AND r.k IS NOT NULL AND r.k <> ''), lambda r: r.k) AS parents,
+         list_transform(list_filter(rels, lambda r: r.t = 'child' AND r.k IS NOT NULL AND r.k <> ''), lambda r: r.k) AS children,
+         list_transform(list_filter(rels, lambda r: r.t = 'related' AND r.k IS NOT NULL AND r.k <> ''), lambda r: r.k) AS related,
+         list_transform(list_filter(rels, lambda r: r.t = 'predecessor' AND r.k IS NOT NULL AND r.k <> ''), lambda r: r.k) AS predecessors,
+         list_transform(list_filter(rels, lambda r: r.t = 'successor' AND r.k IS NOT NULL AND r.k <> ''), lambda r: r.k) AS successors
+  FROM edges)
+SELECT release_id, member, row_pos,
+       list_filter(parents, lambda x, i: list_position(parents, x) = i) AS parents,
+       list_filter(children, lambda x, i: list_position(children, x) = i) AS children,
+       list_filter(related, lambda x, i: list_position(related, x) = i) AS related,
+       list_filter(predecessors, lambda x, i: list_position(predecessors, x) = i) AS predecessors,
+       list_filter(successors, lambda x, i: list_position(successors, x) = i) AS successors
+FROM lists
+"""
