@@ -10,7 +10,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC timestamps, adaptive execution with skew
 # handling, and Arrow for the one vectorized UDF.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from orgregistry.operators import links as ops
 from orgregistry.plans.context import Registry
-from orgregistry.sinks.files import publication_root
+from orgregistry.sinks.files import _fs, publication_root
 
 
 def stream_folder(spark: SparkSession, name: str, root: str) -> str:
@@ -42,12 +42,15 @@ def _run(stream: DataFrame, folder: str, name: str, build) -> None:
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path).drop("batch_id")
-    except Exception as err:  # no batch has written yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    """All batch outputs below ``path``; none before the first batch has been written."""
+    from pyarrow.fs import FileSelector, FileType
+
+    fs, local = _fs(path)
+    if fs.get_file_info(local).type != FileType.Directory or not any(
+            info.base_name.startswith("batch_id=") for info in fs.get_file_info(FileSelector(local))):
+        return spark.createDataFrame([], schema)
+    names = [part.split()[0] for part in schema.split(",")]
+    return spark.read.schema(schema).parquet(path).select(*names)
 
 
 def streaming_issue_links(spark: SparkSession, root: str, max_files_per_trigger: int = 1) -> DataFrame:

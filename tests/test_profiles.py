@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import functions as F
 
 from orgregistry.functions import fields
 from orgregistry.operators import flat as flat_ops
