@@ -2,8 +2,8 @@
 
 Substring search cannot be an equi-join by itself. Requests are matched through an
 inverted index of term grams instead: every term contributes all its substrings
-of length 1 to 3, and a request probes the index with the first (up to) three
-characters of its folded text. The probe is an equi-join; the exact ``contains``
+of length 1 to 3, and a request probes the index with the rarest gram of its
+folded text (looked up in the gram frequencies). The probe is an equi-join; the exact ``contains``
 test then runs on the candidate pairs only. Requests without text probe on a
 facet value (status, city or type) instead, and only requests without any filter
 match every record, which is then the size of the answer itself.
@@ -152,9 +152,29 @@ def _facet_probes(browse: DataFrame) -> DataFrame:
         F.transform(or_empty(F.col("types")), lambda t: F.concat(F.lit("t:"), t)))).alias("probe"))
 
 
+def _rarest_grams(reqs: DataFrame, index: DataFrame) -> DataFrame:
+    """Per request with text, the gram of its folded text held by the fewest keys.
+
+    Every substring of the text of length ``min(GRAM, len)`` is looked up in the
+    gram frequencies; probing with the rarest one keeps the candidate set as small
+    as the index allows. A gram no key holds has frequency 0 and finds nothing,
+    which is right: no term can then contain the text.
+    """
+    g = F.least(F.lit(GRAM), F.length("fq"))
+    grams = F.transform(F.sequence(F.lit(1), F.greatest(F.length("fq") - g + 1, F.lit(1))),
+                        lambda i: F.substring(F.col("fq"), i, g))
+    wanted = reqs.where(F.col("fq").isNotNull()).select(
+        "request_id", F.explode(F.array_distinct(grams)).alias("probe"))
+    freq = index.groupBy("probe").agg(F.count(F.lit(1)).alias("df"))
+    scored = wanted.join(freq, "probe", "left").select(
+        "request_id", "probe", F.coalesce("df", F.lit(0)).alias("df"))
+    return scored.groupBy("request_id").agg(
+        F.min_by(F.col("probe"), F.struct("df", "probe")).alias("text_probe"))
+
+
 def _request_probes(reqs: DataFrame, text_only: bool) -> DataFrame:
-    """Each request's probe keys: a text gram, else a facet value, else match-all."""
-    text = F.array(F.substring(F.col("fq"), 1, GRAM))
+    """Each request's probe keys: its rarest text gram, else a facet value, else match-all."""
+    text = F.array(F.col("text_probe"))
     if text_only:
         probes = F.when(F.col("fq").isNotNull(), text).otherwise(F.array(F.lit(MATCH_ALL)))
     else:
@@ -183,12 +203,14 @@ def _facets_ok() -> Column:
 
 def _candidates(browse: DataFrame, requests: DataFrame, text_only: bool) -> DataFrame:
     reqs = prepared_requests(requests)
+    grams = _gram_index(browse)
+    reqs = reqs.join(_rarest_grams(reqs, grams), "request_id", "left")
     probes = _request_probes(reqs, text_only)
     if text_only:
         everything = browse.select("key", F.lit(MATCH_ALL).alias("probe"))
     else:
         everything = _facet_probes(browse)
-    index = _gram_index(browse).unionByName(everything)
+    index = grams.unionByName(everything)
     pairs = probes.join(index, "probe").drop("probe").dropDuplicates(["request_id", "key"])
     return pairs.join(browse, "key")
 
