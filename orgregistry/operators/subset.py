@@ -110,3 +110,20 @@ def multi_region_subsets(decoded: DataFrame, members: DataFrame,
     return (decoded_preferred(decoded, members)
             .join(tagged, ["release_id", "id"])
             .select("region", "release_id", "row_pos", "key", "id", "schema_version", "raw"))
+
+
+def lost_region_records(decoded: DataFrame, members: DataFrame, region: Region = SAXONY) -> DataFrame:
+    """Records that match the region in a release's v1 member but are missing from
+    its v2 member, so the subset (stored in v2) cannot carry them.
+
+    Only releases that use both versions can lose records this way; the v2 ids of
+    those releases are anti-joined by (release, id).
+    """
+    dual = dual_version_releases(members)
+    if not dual:
+        return decoded.where(F.lit(False)).select("release_id", "id", "key")
+    rows = decoded.where(F.col("release_id").isin(dual))
+    v1_in = rows.where((F.col("schema_version") == "v1") & in_region_v1(region)).select(
+        "release_id", "id", "key").distinct()
+    v2_ids = rows.where(F.col("schema_version") == "v2").select("release_id", "id")
+    return v1_in.join(v2_ids, ["release_id", "id"], "left_anti")

@@ -219,6 +219,16 @@ def region_subset(spark: SparkSession, root: str, region: Region = config.SAXONY
         "release_id", "row_pos", "key", "schema_version", "raw")
 
 
+def lost_region_records(spark: SparkSession, root: str, region: Region = config.SAXONY) -> DataFrame:
+    """Region records of a v1 member that the release's v2 member lacks, per release.
+
+    A release that carries both versions stores its subset in v2, so such records
+    drop out of the published subset; curators review them here.
+    """
+    reg = Registry(spark, root, region)
+    return subset_ops.lost_region_records(reg.decoded, reg.members, region)
+
+
 def multi_region_subsets(spark: SparkSession, root: str,
                          regions: Sequence[Region] = (config.SAXONY, config.BAVARIA)) -> DataFrame:
     """Subsets of several regions of the newest release in one pass over its records."""
