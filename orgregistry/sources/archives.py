@@ -124,4 +124,5 @@ def read_dump_archives(spark: SparkSession, folder: str, partitions: int | None
                 yield from decode_archive(path, int(release_id))
 
     rows = paths.mapInPandas(decode, schemas.RAW_RECORDS)
-    return rows.repartition(partitions) if partitions else rows.repartition("release_id", "member")
+    # Round-robin, not by member: one member may hold a third of all rows.
+    return rows.repartition(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
