@@ -89,3 +89,13 @@ def test_link_map_file_round_trip(spark):
     got = sorted(tuple(r) for r in json_files.read_link_map(spark, f"{folder}/links.json").collect())
     assert got == [("k2", 0, 5), ("k2", 1, 3), ("k2", 2, 5), ("k3", 0, 7)]
     assert json_files.read_link_map(spark, f"{folder}/missing.json").count() == 0
+
+
+def test_export_order_is_lowercase_code_point_order(spark, sf001):
+    ranked = publish.export_order(spark, sf001).orderBy("pos").collect()
+    flat = flat_ops.flatten_records(Registry(spark, sf001).newest_subset_records, keep=("row_pos",)).collect()
+    expected = sorted(flat, key=lambda r: (r.display_name.lower(), r.org_id, r.row_pos))
+    assert [(r.org_id, r.display_name) for r in ranked] == [(r.org_id, r.display_name) for r in expected]
+    assert [r.pos for r in ranked] == list(range(1, len(ranked) + 1))
+    active = publish.active_region_flat_table(spark, sf001).orderBy("pos").collect()
+    assert [r.org_id for r in active] == [r.org_id for r in expected if r.status == "active"]
