@@ -98,4 +98,5 @@ def test_export_order_is_lowercase_code_point_order(spark, sf001):
     assert [(r.org_id, r.display_name) for r in ranked] == [(r.org_id, r.display_name) for r in expected]
     assert [r.pos for r in ranked] == list(range(1, len(ranked) + 1))
     active = publish.active_region_flat_table(spark, sf001).orderBy("pos").collect()
-    assert [r.org_id for r in active] == [r.org_id for r in expected if r.status == "active"]
+    assert [(r.pos, r.org_id) for r in active] == [
+        (i + 1, r.org_id) for i, r in enumerate(expected) if r.status == "active"]
