@@ -11,4 +11,4 @@ def record_key(id_col: Column) -> Column:
 
     ``https://registry.example/K//`` gives ``K``; an id without ``/`` is its own key.
     """
-    return F.substring_index(F.regexp_replace(id_col, "/+$", ""), "/", -1)
+    return F.substring_index(F.regexp_replace(id_col, "/+\\z", ""), "/", -1)

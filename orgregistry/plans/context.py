@@ -1,9 +1,11 @@
 """Shared building blocks of the registry jobs over one folder of input tables.
 
-A :class:`Registry` holds lazily built DataFrames (nothing is cached in memory):
-the release catalog, the member table, decoded records and regional subsets, for
-all releases or only for the newest. The newest release's id is resolved once as a
-scalar so its filter reaches the Parquet scan of ``raw_records``.
+A :class:`Registry` holds lazily built DataFrames: the release catalog, the member
+table, decoded records and regional subsets, for all releases or only for the
+newest. Small tables that many stages reuse (the member table, the newest subset)
+are written once to the shared folder and read back; nothing is held in executor
+memory. The newest release's id is resolved once as a scalar so its filter reaches
+the Parquet scan of ``raw_records``.
 """
 
 from __future__ import annotations
@@ -14,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgregistry.config import SAXONY, Region
-from orgregistry.session import cut_lineage
 from orgregistry.operators import subset as subset_ops
+from orgregistry.session import cut_lineage
 from orgregistry.sources import dumps, releases
 from orgregistry.tables import Tables
 
@@ -73,10 +75,6 @@ class Registry:
     def release_members(self, release_id: int | None) -> DataFrame:
         return cut_lineage(dumps.detect_schema(self.release_raw(release_id)))
 
-    def release_decoded(self, release_id: int | None) -> DataFrame:
-        raw = self.release_raw(release_id)
-        return dumps.decoded_records(raw, self.release_members(release_id))
-
     def release_subset(self, release_id: int | None, region: Region | None = None) -> DataFrame:
         raw = self.release_raw(release_id)
         members = self.release_members(release_id)
@@ -91,11 +89,6 @@ class Registry:
     def newest_decoded(self) -> DataFrame:
         return dumps.decoded_records(self.release_raw(self.latest_id), self.newest_members)
 
-    @cached_property
-    def newest_preferred(self) -> DataFrame:
-        """Decoded records of the newest release in its stored version."""
-        return dumps.decoded_preferred(self.newest_decoded, self.newest_members)
-
     @cached_property
     def newest_subset(self) -> DataFrame:
         """The newest release's subset, materialized once: every newest-release job

@@ -6,7 +6,7 @@ from __future__ import annotations
 import csv
 import io
 
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -23,6 +23,7 @@ def _key_py(value: str) -> str:
 
 @settings(max_examples=5, deadline=None)
 @given(st.lists(TEXT, min_size=1, max_size=40))
+@example([";/\r", "a/b/\n", "x//"])
 def test_record_key_is_last_segment(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "id string")
     got = [r.k for r in df.select(record_key(F.col("id")).alias("k")).collect()]
