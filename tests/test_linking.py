@@ -78,6 +78,7 @@ def test_match_stats_law(spark, sf001):
 
 
 def test_latest_companion_wins_and_zero_fill(spark):
+    # Companion rows made up for the test.
     companions = spark.createDataFrame([
         ("works_index", 1, "{}", "c1", "https://registry.example/k1", None, 5, None),
         ("works_index", 3, "{}", "c2", "https://registry.example/k1", None, None, None),

@@ -14,6 +14,9 @@ from orgregistry.plans.context import Registry
 from orgregistry.sources import dumps
 
 
+# Organizations, labels and ids in these tests are made up for the test.
+
+
 def test_relationship_order_ranks_unknown_first(spark):
     edges = spark.createDataFrame([
         ("k", 0, "related", "t1", "b", True), ("k", 1, "child", "t2", "Äa", False),

@@ -19,6 +19,9 @@ from orgregistry.sinks import files
 from orgregistry.sources import archives, json_files
 
 
+# Records, field values and archives built in these tests are made up for the test.
+
+
 def test_csv_lines_quote_only_when_needed(spark):
     values = [("plain", "a, b", 'say "hi"', "", "  spaced  ", "x; y", "line\nbreak")]
     names = ["c1", "c2", "c3", "c4", "c5", "c6", "c7"]

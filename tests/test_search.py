@@ -12,6 +12,9 @@ from orgregistry.plans import browse as browse_jobs
 from orgregistry.plans.context import Registry
 
 
+# Names, terms and search requests built in these tests are made up for the test.
+
+
 def _fold_py(text: str) -> str:
     decomposed = unicodedata.normalize("NFKD", text)
     return "".join(c for c in decomposed if not 0x300 <= ord(c) <= 0x36F).lower()
