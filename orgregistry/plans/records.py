@@ -296,7 +296,7 @@ SELECT release_id, row_pos, id FROM objects d WHERE schema_version = 'v2' AND ""
 REGION_FILTER_V1_SQL = "WITH " + MEMBERS_SQL + OBJECT_ROWS_SQL + """
 SELECT release_id, row_pos, id FROM objects d WHERE schema_version = 'v1' AND """ + V1_IN_REGION_SQL + "\n"
 
-REGION_SUBSET_SQL = "WITH " + DECODED_SQL + """,
+SUBSET_SQL = DECODED_SQL + """,
 in_v2 AS (
   SELECT release_id, id FROM decoded d
   WHERE schema_version = 'v2' AND EXISTS (
@@ -314,10 +314,14 @@ in_v1 AS (
             WHERE a ->> '$.state_code' = 'DE-SN' OR a ->> '$.state' = 'Saxony')))),
 ids AS (SELECT * FROM in_v2 UNION SELECT * FROM in_v1),
 preferred AS (SELECT release_id, max(schema_version) AS schema_version FROM flagged
-              WHERE used GROUP BY release_id)
-SELECT d.release_id, d.row_pos, d.key, d.schema_version, d.raw
-FROM decoded d JOIN preferred p USING (release_id, schema_version)
-WHERE (d.release_id, d.id) IN (SELECT (release_id, id) FROM ids)
+              WHERE used GROUP BY release_id),
+subset AS (
+  SELECT d.release_id, d.row_pos, d.key, d.id, d.schema_version, d.raw
+  FROM decoded d JOIN preferred p USING (release_id, schema_version)
+  WHERE (d.release_id, d.id) IN (SELECT (release_id, id) FROM ids))"""
+
+REGION_SUBSET_SQL = "WITH " + SUBSET_SQL + """
+SELECT release_id, row_pos, key, schema_version, raw FROM subset
 """
 
 DETECT_SCHEMA_SQL = "WITH " + MEMBERS_SQL + """

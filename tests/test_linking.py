@@ -110,3 +110,12 @@ def test_companion_jobs_match_reference_sql(spark, duck, sf001):
     assert (spark_rows(comp_jobs.companion_match(spark, sf001))
             == duck_rows(duck, comp_jobs.COMPANION_MATCH_SQL))
     assert spark_rows(history.latest_release(spark, sf001)) == duck_rows(duck, history.LATEST_RELEASE_SQL)
+
+
+def test_title_and_comment_rules_match_reference_sql(spark, duck, sf001):
+    from tests.conftest import duck_rows, spark_rows
+
+    assert (spark_rows(curation.links_from_titles(spark, sf001))
+            == duck_rows(duck, curation.LINKS_FROM_TITLES_SQL))
+    assert (spark_rows(curation.links_from_comments(spark, sf001))
+            == duck_rows(duck, curation.LINKS_FROM_COMMENTS_SQL))
