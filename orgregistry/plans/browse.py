@@ -22,26 +22,26 @@ BROWSE_COLUMNS = ("key", "display_name", "primary_city", "types", "status", "ter
 
 def search_table_build(spark: SparkSession, root: str) -> DataFrame:
     """Build and publish the browse table of the newest subset, sorted by browse position."""
-    browse = Registry(spark, root).browse.select(*BROWSE_COLUMNS)
+    browse = Registry.shared(spark, root).browse.select(*BROWSE_COLUMNS)
     return write_table(spark, browse, "browse", sort_by=[F.col("browse_pos")])
 
 
 def browse_order(spark: SparkSession, root: str) -> DataFrame:
-    return Registry(spark, root).browse.select(F.col("browse_pos").alias("pos"), "key", "display_name")
+    return Registry.shared(spark, root).browse.select(F.col("browse_pos").alias("pos"), "key", "display_name")
 
 
 def status_filter(spark: SparkSession, root: str, statuses: Sequence[str] = ("active",)) -> DataFrame:
-    return search.status_filter(Registry(spark, root).browse, statuses).select("key", "status")
+    return search.status_filter(Registry.shared(spark, root).browse, statuses).select("key", "status")
 
 
 def type_filter(spark: SparkSession, root: str,
                 kinds: Sequence[str] = ("education", "funder")) -> DataFrame:
-    return search.type_filter(Registry(spark, root).browse, kinds).select("key")
+    return search.type_filter(Registry.shared(spark, root).browse, kinds).select("key")
 
 
 def city_filter(spark: SparkSession, root: str, city: str | None = None) -> DataFrame:
     """Rows whose primary city is ``city``; by default the city of the first browse row."""
-    browse = Registry(spark, root).browse
+    browse = Registry.shared(spark, root).browse
     if city is None:
         first = browse.where(F.col("browse_pos") == 1).select("primary_city").first()
         city = first[0] if first else ""
@@ -49,33 +49,33 @@ def city_filter(spark: SparkSession, root: str, city: str | None = None) -> Data
 
 
 def name_search(spark: SparkSession, root: str) -> DataFrame:
-    reg = Registry(spark, root)
+    reg = Registry.shared(spark, root)
     return search.name_search(reg.browse, reg.tables.search_requests)
 
 
 def faceted_search(spark: SparkSession, root: str) -> DataFrame:
-    reg = Registry(spark, root)
+    reg = Registry.shared(spark, root)
     return search.faceted_search(reg.browse, reg.tables.search_requests).select(
         "request_id", "key", "pos")
 
 
 def result_counts(spark: SparkSession, root: str) -> DataFrame:
-    reg = Registry(spark, root)
+    reg = Registry.shared(spark, root)
     results = search.faceted_search(reg.browse, reg.tables.search_requests)
     return search.result_counts(reg.tables.search_requests, results, reg.browse.count())
 
 
 def lookup_by_key(spark: SparkSession, root: str) -> DataFrame:
-    reg = Registry(spark, root)
+    reg = Registry.shared(spark, root)
     return search.lookup_by_key(reg.browse, reg.tables.known_links)
 
 
 def type_facet(spark: SparkSession, root: str) -> DataFrame:
-    return search.type_facet(Registry(spark, root).browse)
+    return search.type_facet(Registry.shared(spark, root).browse)
 
 
 def city_facet(spark: SparkSession, root: str) -> DataFrame:
-    return search.city_facet(Registry(spark, root).browse)
+    return search.city_facet(Registry.shared(spark, root).browse)
 
 
 def visitor_locale_order(spark: SparkSession, root: str) -> DataFrame:
@@ -84,7 +84,7 @@ def visitor_locale_order(spark: SparkSession, root: str) -> DataFrame:
     Visitors see the list sorted in their own language; the languages offered are
     those of the code labels. Case and accents are ignored as on the search page.
     """
-    reg = Registry(spark, root)
+    reg = Registry.shared(spark, root)
     langs = [r[0] for r in reg.tables.code_labels.select(F.trim("lang")).distinct()
              .orderBy(F.trim("lang")).collect() if r[0]]
     return search.locale_order(reg.browse, langs)
@@ -94,7 +94,7 @@ def visitor_locale_order(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_relationships(spark: SparkSession, root: str) -> DataFrame:
-    reg = Registry(spark, root)
+    reg = Registry.shared(spark, root)
     return profiles.edges(reg.browse_records, reg.newest_subset.select("key"))
 
 
@@ -105,7 +105,7 @@ def relationship_order(spark: SparkSession, root: str) -> DataFrame:
 
 def record_detail(spark: SparkSession, root: str) -> DataFrame:
     """One profile row per browse key with place, links, edges, issues and companion."""
-    reg = Registry(spark, root)
+    reg = Registry.shared(spark, root)
     edges = profiles.relationship_order(profiles.edges(reg.browse_records, reg.newest_subset.select("key")))
     overlay = link_ops.enrich_issue_links(reg.tables.known_links, reg.tables.issues)
     refresh = comp_ops.companion_refresh(reg.newest_subset_ids, reg.tables.companions,
@@ -116,7 +116,7 @@ def record_detail(spark: SparkSession, root: str) -> DataFrame:
 
 def code_labels(spark: SparkSession, root: str, lang: str = "de") -> DataFrame:
     """Labels of every status, type and relationship code the profiles show."""
-    reg = Registry(spark, root)
+    reg = Registry.shared(spark, root)
     browse = reg.browse
     statuses = browse.where(F.col("status").isNotNull()).select(
         F.lit("status").alias("kind"), F.col("status").alias("code"))

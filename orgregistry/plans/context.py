@@ -22,9 +22,40 @@ from orgregistry.sources import dumps, releases
 from orgregistry.tables import Tables
 
 
+def _input_state(tables: Tables) -> tuple:
+    """Size and modification time of every input table, to tell a changed folder apart."""
+    from pyarrow.fs import FileType
+
+    from orgregistry.sinks.files import _fs
+
+    state = []
+    for name in ("raw_records", "release_pages"):
+        fs, path = _fs(tables.path(name))
+        info = fs.get_file_info(path)
+        state.append((name, info.type != FileType.NotFound and info.size, info.mtime_ns))
+    return tuple(state)
+
+
+_SHARED: dict[tuple, "Registry"] = {}
+
+
 class Registry:
     """Inputs and derived tables of one registry folder."""
 
+    @classmethod
+    def shared(cls, spark: SparkSession, root: str, region: Region = SAXONY) -> "Registry":
+        """The registry of ``root`` for this session, reused by every job that asks.
+
+        Jobs of one session over unchanged inputs share the materialized member table
+        and newest subset instead of deriving them again; a changed input folder (size
+        or modification time of its dump or release tables) gets a fresh registry.
+        """
+        probe = cls(spark, root, region)
+        key = (spark.sparkContext.applicationId, root.rstrip("/"), region, _input_state(probe.tables))
+        if key not in _SHARED:
+            _SHARED[key] = probe
+        return _SHARED[key]
+
     def __init__(self, spark: SparkSession, root: str, region: Region = SAXONY,
                  release_id: int | None = None):
         """``release_id`` pins the release that the newest-release views describe;

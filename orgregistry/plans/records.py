@@ -29,7 +29,7 @@ RECORD_ID = ("release_id", "member", "row_pos")
 
 
 def _decoded(spark: SparkSession, root: str) -> DataFrame:
-    return Registry(spark, root).decoded
+    return Registry.shared(spark, root).decoded
 
 
 def _per_record(spark: SparkSession, root: str, **cols) -> DataFrame:
@@ -41,7 +41,7 @@ def _per_record(spark: SparkSession, root: str, **cols) -> DataFrame:
 
 def detect_schema(spark: SparkSession, root: str) -> DataFrame:
     """Every JSON member of every release with its version and whether it is used."""
-    return Registry(spark, root).members.select(
+    return Registry.shared(spark, root).members.select(
         "release_id", "member", "member_pos", "schema_version", "used")
 
 
@@ -52,7 +52,7 @@ def dump_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """
     from orgregistry.sinks.files import write_table
 
-    rows = dumps.quarantine(Registry(spark, root).parsed)
+    rows = dumps.quarantine(Registry.shared(spark, root).parsed)
     return write_table(spark, rows, "quarantine")
 
 
@@ -172,7 +172,7 @@ def fold_text(spark: SparkSession, root: str) -> DataFrame:
     Texts are deduplicated before folding, so each distinct text crosses into
     Python once for the casefold rule.
     """
-    reg = Registry(spark, root)
+    reg = Registry.shared(spark, root)
     decoded = reg.decoded
     v2 = decoded.where(F.col("schema_version") == "v2").select(
         F.explode(F.transform(fields.names(), lambda n: n["value"])).alias("text"))
@@ -197,7 +197,7 @@ def fold_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _region_filter(spark: SparkSession, root: str, version: str, region: Region) -> DataFrame:
-    reg = Registry(spark, root, region)
+    reg = Registry.shared(spark, root, region)
     parsed = reg.parsed.join(F.broadcast(dumps.failed_releases(reg.members)), "release_id", "left_anti")
     return subset_ops.region_filter(parsed.where(F.col("reason").isNull() | (F.col("reason") == "null_id")),
                                     version, region)
@@ -215,7 +215,7 @@ def region_filter_v1(spark: SparkSession, root: str, region: Region = config.SAX
 
 def region_subset(spark: SparkSession, root: str, region: Region = config.SAXONY) -> DataFrame:
     """The region's records of every release, unchanged, across both versions."""
-    return Registry(spark, root, region).subset.select(
+    return Registry.shared(spark, root, region).subset.select(
         "release_id", "row_pos", "key", "schema_version", "raw")
 
 
@@ -225,14 +225,14 @@ def lost_region_records(spark: SparkSession, root: str, region: Region = config.
     A release that carries both versions stores its subset in v2, so such records
     drop out of the published subset; curators review them here.
     """
-    reg = Registry(spark, root, region)
+    reg = Registry.shared(spark, root, region)
     return subset_ops.lost_region_records(reg.decoded, reg.members, region)
 
 
 def multi_region_subsets(spark: SparkSession, root: str,
                          regions: Sequence[Region] = (config.SAXONY, config.BAVARIA)) -> DataFrame:
     """Subsets of several regions of the newest release in one pass over its records."""
-    reg = Registry(spark, root)
+    reg = Registry.shared(spark, root)
     out = subset_ops.multi_region_subsets(reg.newest_decoded, reg.newest_members, regions)
     return out.select("region", "row_pos", "key")
 

@@ -55,7 +55,7 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def streaming_issue_links(spark: SparkSession, root: str, max_files_per_trigger: int = 1) -> DataFrame:
     """The merged link map after reading the issue and comment streams to their end."""
-    reg = Registry(spark, root)
+    reg = Registry.shared(spark, root)
     keys = reg.newest_subset.select("key").distinct()
     folder = stream_folder(spark, "issue-links", root)
     issues = reg.tables.stream("issues", max_files_per_trigger)
