@@ -2,8 +2,8 @@
 
 A :class:`Registry` holds lazily built DataFrames: the release catalog, the member
 table, decoded records and regional subsets, for all releases or only for the
-newest. Small tables that many stages reuse (the member table, the newest subset)
-are written once to the shared folder and read back; nothing is held in executor
+newest. Small tables that many stages reuse (the member table, the regional
+subsets) are written once to the shared folder and read back; nothing is held in executor
 memory. The newest release's id is resolved once as a scalar so its filter reaches
 the Parquet scan of ``raw_records``.
 """
@@ -100,7 +100,10 @@ class Registry:
 
     @cached_property
     def subset(self) -> DataFrame:
-        return subset_ops.region_subset(self.decoded, self.members, self.region)
+        """The region's subset of every release, materialized once: the history jobs
+        (snapshots, guard, manifest, timelines) all start from it, and it is a small
+        share of the dumps, so they need not parse every release again."""
+        return cut_lineage(subset_ops.region_subset(self.decoded, self.members, self.region))
 
     # --- one release --------------------------------------------------------------
     def release_members(self, release_id: int | None) -> DataFrame:
