@@ -440,3 +440,28 @@ SELECT release_id, member, row_pos,
        list_filter(successors, lambda x, i: list_position(successors, x) = i) AS successors
 FROM lists
 """
+
+PREFERRED_EXTERNAL_ID_SQL = "WITH " + DECODED_SQL + """,
+entries AS (
+  SELECT release_id, member, row_pos, e.pos - 1 AS entry_pos, e.entry
+  FROM decoded d, unnest(CAST(json_extract(d.raw, '$.external_ids') AS JSON[])) WITH ORDINALITY AS e(entry, pos)
+  WHERE schema_version = 'v2')
+SELECT release_id, member, row_pos, CAST(entry_pos AS INTEGER) AS entry_pos, entry ->> '$.type' AS id_type,
+       coalesce(nullif(entry ->> '$.preferred', ''),
+                nullif(CAST(json_extract(entry, '$.all') AS VARCHAR[])[1], '')) AS value
+FROM entries
+WHERE coalesce(nullif(entry ->> '$.preferred', ''),
+               nullif(CAST(json_extract(entry, '$.all') AS VARCHAR[])[1], '')) IS NOT NULL
+"""
+
+NAME_GROUPS_SQL = "WITH " + DECODED_SQL + """,
+names AS (
+  SELECT release_id, member, row_pos, n.pos - 1 AS name_pos, n.name,
+         coalesce(CAST(json_extract(n.name, '$.types') AS VARCHAR[]), []) AS types
+  FROM decoded d, unnest(CAST(json_extract(d.raw, '$.names') AS JSON[])) WITH ORDINALITY AS n(name, pos)
+  WHERE schema_version = 'v2')
+SELECT release_id, member, row_pos, CAST(name_pos AS INTEGER) AS name_pos, g.grp,
+       name ->> '$.value' AS value, name ->> '$.lang' AS lang
+FROM names, (VALUES ('display'), ('alias'), ('acronym'), ('label')) AS g(grp)
+WHERE list_contains(types, g.grp) AND NOT (g.grp = 'label' AND list_contains(types, 'display'))
+"""
