@@ -465,3 +465,31 @@ SELECT release_id, member, row_pos, CAST(name_pos AS INTEGER) AS name_pos, g.grp
 FROM names, (VALUES ('display'), ('alias'), ('acronym'), ('label')) AS g(grp)
 WHERE list_contains(types, g.grp) AND NOT (g.grp = 'label' AND list_contains(types, 'display'))
 """
+
+
+def _external_id_sql(v2_type: str, v1_key: str) -> str:
+    v2_entry = (f"list_filter(coalesce(CAST(json_extract(raw, '$.external_ids') AS JSON[]), []), "
+                f"lambda e: e ->> '$.type' = '{v2_type}')[1]")
+    v1_entry = f"json_extract(raw, '$.external_ids.{v1_key}')"
+
+    def values(entry: str) -> str:
+        return (f"(CASE WHEN json_type({entry}, '$.all') = 'VARCHAR' THEN [{entry} ->> '$.all'] "
+                f"ELSE coalesce(CAST(json_extract({entry}, '$.all') AS VARCHAR[]), []) END "
+                f"|| [{entry} ->> '$.preferred'])")
+
+    return f"CASE WHEN schema_version = 'v2' THEN {values(v2_entry)} ELSE {values(v1_entry)} END"
+
+
+EXTERNAL_IDS_SQL = "WITH " + DECODED_SQL + """,
+raw_ids AS (
+  SELECT release_id, member, row_pos,
+         list_filter(""" + _external_id_sql("isni", "ISNI") + """, lambda v: v IS NOT NULL AND v <> '') AS isni,
+         list_filter(""" + _external_id_sql("fundref", "FundRef") + """, lambda v: v IS NOT NULL AND v <> '') AS fundref,
+         list_filter(""" + _external_id_sql("wikidata", "Wikidata") + """, lambda v: v IS NOT NULL AND v <> '') AS wikidata
+  FROM decoded)
+SELECT release_id, member, row_pos,
+       list_filter(isni, lambda x, i: list_position(isni, x) = i) AS isni,
+       list_filter(fundref, lambda x, i: list_position(fundref, x) = i) AS fundref,
+       list_filter(wikidata, lambda x, i: list_position(wikidata, x) = i) AS wikidata
+FROM raw_ids
+"""
