@@ -342,20 +342,47 @@ WHERE f.used AND (NOT json_valid(r.raw) OR json_type(r.raw) <> 'OBJECT'
                   OR trim(r.raw ->> '$.id') = '')
 """
 
-DISPLAY_NAME_SQL = "WITH " + DECODED_SQL + """,
-named AS (SELECT *, CAST(json_extract(raw, '$.names') AS JSON[]) AS names FROM decoded)
-SELECT release_id, member, row_pos,
-       CASE WHEN schema_version = 'v2' THEN
-              CASE WHEN len(list_filter(coalesce(names, []), lambda n:
-                            list_contains(CAST(json_extract(n, '$.types') AS VARCHAR[]), 'display'))) > 0
-                   THEN coalesce(list_filter(names, lambda n:
-                            list_contains(CAST(json_extract(n, '$.types') AS VARCHAR[]), 'display'))[1]
-                            ->> '$.value', '')
-                   WHEN len(coalesce(names, [])) > 0 THEN coalesce(names[1] ->> '$.value', '')
-                   ELSE key END
-            WHEN coalesce(raw ->> '$.name', '') <> '' THEN raw ->> '$.name'
-            ELSE key END AS display_name
-FROM named
+DISPLAY_SQL = DECODED_SQL + """,
+named AS (SELECT *, CAST(json_extract(raw, '$.names') AS JSON[]) AS names FROM decoded),
+display AS (
+  SELECT *,
+         CASE WHEN schema_version = 'v2' THEN
+                CASE WHEN len(list_filter(coalesce(names, []), lambda n:
+                              list_contains(CAST(json_extract(n, '$.types') AS VARCHAR[]), 'display'))) > 0
+                     THEN coalesce(list_filter(names, lambda n:
+                              list_contains(CAST(json_extract(n, '$.types') AS VARCHAR[]), 'display'))[1]
+                              ->> '$.value', '')
+                     WHEN len(coalesce(names, [])) > 0 THEN coalesce(names[1] ->> '$.value', '')
+                     ELSE key END
+              WHEN coalesce(raw ->> '$.name', '') <> '' THEN raw ->> '$.name'
+              ELSE key END AS display_name
+  FROM named)"""
+
+DISPLAY_NAME_SQL = "WITH " + DISPLAY_SQL + """
+SELECT release_id, member, row_pos, display_name FROM display
+"""
+
+ALT_NAMES_SQL = "WITH " + DISPLAY_SQL + """,
+candidates AS (
+  SELECT release_id, member, row_pos, display_name,
+         CASE WHEN schema_version = 'v2'
+              THEN list_transform(list_filter(coalesce(names, []), lambda n:
+                     (list_contains(CAST(json_extract(n, '$.types') AS VARCHAR[]), 'label')
+                      OR list_contains(CAST(json_extract(n, '$.types') AS VARCHAR[]), 'alias'))
+                     AND NOT coalesce(list_contains(CAST(json_extract(n, '$.types') AS VARCHAR[]), 'display'), false)
+                     AND NOT coalesce(list_contains(CAST(json_extract(n, '$.types') AS VARCHAR[]), 'acronym'), false)),
+                   lambda n: n ->> '$.value')
+              ELSE list_transform(coalesce(CAST(json_extract(raw, '$.labels') AS JSON[]), []),
+                                  lambda l: CASE WHEN json_type(l) = 'VARCHAR' THEN l ->> '$'
+                                                 ELSE l ->> '$.label' END)
+                   || coalesce(CAST(json_extract(raw, '$.aliases') AS VARCHAR[]), []) END AS c
+  FROM display),
+kept AS (
+  SELECT release_id, member, row_pos,
+         list_filter(c, lambda v: v IS NOT NULL AND v <> '' AND v <> display_name) AS c
+  FROM candidates)
+SELECT release_id, member, row_pos, list_filter(c, lambda x, i: list_position(c, x) = i) AS alt_names
+FROM kept
 """
 
 PRIMARY_CITY_SQL = "WITH " + DECODED_SQL + """,
