@@ -520,3 +520,44 @@ SELECT release_id, member, row_pos,
        list_filter(wikidata, lambda x, i: list_position(wikidata, x) = i) AS wikidata
 FROM raw_ids
 """
+
+WEB_LINKS_SQL = "WITH " + DECODED_SQL + """
+SELECT release_id, member, row_pos,
+       coalesce(CASE WHEN schema_version = 'v2'
+                     THEN list_filter(coalesce(CAST(json_extract(raw, '$.links') AS JSON[]), []),
+                                      lambda l: l ->> '$.type' = 'website')[1] ->> '$.value'
+                     ELSE CAST(json_extract(raw, '$.links') AS VARCHAR[])[1] END, '') AS website,
+       CASE WHEN schema_version = 'v2'
+            THEN list_transform(coalesce(CAST(json_extract(raw, '$.links') AS JSON[]), []),
+                                lambda l: {'label': CASE WHEN l ->> '$.type' = 'wikipedia' THEN 'wikipedia'
+                                                         ELSE 'website' END,
+                                           'value': l ->> '$.value'})
+            ELSE [] END AS links
+FROM decoded
+"""
+
+
+def _joined(name: str) -> str:
+    return f"coalesce(array_to_string({name}, '; '), '')"
+
+
+FLATTEN_RECORDS_SQL = """
+SELECT d.release_id, d.member, d.row_pos, k.key AS org_id, d.display_name,
+       """ + _joined("a.acronyms") + """ AS acronyms, """ + _joined("n.alt_names") + """ AS alt_names,
+       """ + _joined("c.types") + """ AS types, """ + _joined("ci.cities") + """ AS city,
+       c.status, c.established, c.created, c.modified,
+       """ + _joined("x.isni") + """ AS isni, """ + _joined("x.fundref") + """ AS fundref,
+       """ + _joined("x.wikidata") + """ AS wikidata_id, w.website,
+       """ + _joined("r.parents") + """ AS parents, """ + _joined("r.children") + """ AS children,
+       """ + _joined("r.related") + """ AS related, """ + _joined("r.predecessors") + """ AS predecessors,
+       """ + _joined("r.successors") + """ AS successors
+FROM (""" + DISPLAY_NAME_SQL + """) d
+JOIN (""" + RECORD_KEY_SQL + """) k USING (release_id, member, row_pos)
+JOIN (""" + ACRONYMS_SQL + """) a USING (release_id, member, row_pos)
+JOIN (""" + ALT_NAMES_SQL + """) n USING (release_id, member, row_pos)
+JOIN (""" + CORE_ATTRIBUTES_SQL + """) c USING (release_id, member, row_pos)
+JOIN (""" + ALL_CITIES_SQL + """) ci USING (release_id, member, row_pos)
+JOIN (""" + EXTERNAL_IDS_SQL + """) x USING (release_id, member, row_pos)
+JOIN (""" + WEB_LINKS_SQL + """) w USING (release_id, member, row_pos)
+JOIN (""" + RELATIONSHIPS_BY_TYPE_SQL + """) r USING (release_id, member, row_pos)
+"""
