@@ -561,3 +561,19 @@ JOIN (""" + EXTERNAL_IDS_SQL + """) x USING (release_id, member, row_pos)
 JOIN (""" + WEB_LINKS_SQL + """) w USING (release_id, member, row_pos)
 JOIN (""" + RELATIONSHIPS_BY_TYPE_SQL + """) r USING (release_id, member, row_pos)
 """
+
+CLEAN_LIST_SQL = "WITH " + DECODED_SQL + """,
+entries AS (
+  SELECT release_id, member, row_pos, k AS id_type,
+         json_extract(d.raw, '$.external_ids') -> ('$."' || k || '"') AS entry
+  FROM decoded d, unnest(json_keys(json_extract(d.raw, '$.external_ids'))) AS t(k)
+  WHERE schema_version = 'v1'),
+listed AS (
+  SELECT release_id, member, row_pos, id_type,
+         list_filter(CASE WHEN json_type(entry, '$.all') = 'VARCHAR' THEN [entry ->> '$.all']
+                          ELSE coalesce(CAST(json_extract(entry, '$.all') AS VARCHAR[]), []) END,
+                     lambda v: v IS NOT NULL AND v <> '') AS v
+  FROM entries)
+SELECT release_id, member, row_pos, id_type, list_filter(v, lambda x, i: list_position(v, x) = i) AS id_values
+FROM listed
+"""
