@@ -57,17 +57,8 @@ def dump_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_records(spark: SparkSession, root: str) -> DataFrame:
-    """Keys that occur more than once in a used member, and whether the copies agree.
-
-    Copies are compared through the minimum and maximum SHA-256 digest of their
-    text, which aggregates partially, so a key repeated very often does not
-    gather its texts in one task.
-    """
-    h = F.sha2(F.col("raw"), 256)
-    return (_decoded(spark, root)
-            .groupBy("release_id", "member", "key")
-            .agg(F.count(F.lit(1)).alias("copies"), (F.min(h) == F.max(h)).alias("identical"))
-            .where(F.col("copies") > 1))
+    """Keys that occur more than once in a used member, and whether the copies agree."""
+    return dumps.duplicate_groups(_decoded(spark, root))
 
 
 # --- fields -------------------------------------------------------------------------
@@ -577,3 +568,8 @@ listed AS (
 SELECT release_id, member, row_pos, id_type, list_filter(v, lambda x, i: list_position(v, x) = i) AS id_values
 FROM listed
 """
+
+DUPLICATE_RECORDS_SQL = "WITH " + DECODED_SQL + """
+SELECT release_id, member, key, count(*) AS copies, count(DISTINCT raw) = 1 AS identical
+FROM decoded GROUP BY release_id, member, key HAVING count(*) > 1
+"""

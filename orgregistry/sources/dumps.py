@@ -125,3 +125,16 @@ def decoded_records(raw: DataFrame, members: DataFrame | None = None) -> DataFra
 def decoded_preferred(decoded: DataFrame, members: DataFrame) -> DataFrame:
     """Decoded records of the version each release stores its subset in."""
     return decoded.join(F.broadcast(release_schemas(members)), ["release_id", "schema_version"])
+
+
+def duplicate_groups(decoded: DataFrame) -> DataFrame:
+    """Keys that occur more than once in a used member, and whether the copies agree.
+
+    Copies are compared through the minimum and maximum SHA-256 digest of their
+    text, which aggregates partially, so a key repeated very often does not gather
+    its texts in one task.
+    """
+    h = F.sha2(F.col("raw"), 256)
+    return (decoded.groupBy("release_id", "member", "key")
+            .agg(F.count(F.lit(1)).alias("copies"), (F.min(h) == F.max(h)).alias("identical"))
+            .where(F.col("copies") > 1))
