@@ -119,3 +119,11 @@ def test_title_and_comment_rules_match_reference_sql(spark, duck, sf001):
             == duck_rows(duck, curation.LINKS_FROM_TITLES_SQL))
     assert (spark_rows(curation.links_from_comments(spark, sf001))
             == duck_rows(duck, curation.LINKS_FROM_COMMENTS_SQL))
+
+
+def test_refresh_and_stats_match_reference_sql(spark, duck, sf001):
+    from tests.conftest import duck_rows, spark_rows
+
+    assert spark_rows(comp_jobs.match_stats(spark, sf001)) == duck_rows(duck, comp_jobs.MATCH_STATS_SQL)
+    assert (spark_rows(comp_jobs.companion_refresh(spark, sf001))
+            == duck_rows(duck, comp_jobs.COMPANION_REFRESH_SQL))
