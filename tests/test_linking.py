@@ -127,3 +127,10 @@ def test_refresh_and_stats_match_reference_sql(spark, duck, sf001):
     assert spark_rows(comp_jobs.match_stats(spark, sf001)) == duck_rows(duck, comp_jobs.MATCH_STATS_SQL)
     assert (spark_rows(comp_jobs.companion_refresh(spark, sf001))
             == duck_rows(duck, comp_jobs.COMPANION_REFRESH_SQL))
+
+
+def test_companion_panels_match_reference_sql(spark, duck, sf001):
+    from tests.conftest import duck_rows, spark_rows
+
+    assert spark_rows(comp_jobs.yearly_series(spark, sf001)) == duck_rows(duck, comp_jobs.YEARLY_SERIES_SQL)
+    assert spark_rows(comp_jobs.top_topics(spark, sf001)) == duck_rows(duck, comp_jobs.TOP_TOPICS_SQL)
