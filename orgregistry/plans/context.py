@@ -2,8 +2,8 @@
 
 A :class:`Registry` holds lazily built DataFrames: the release catalog, the member
 table, decoded records and regional subsets, for all releases or only for the
-newest. Small tables that many stages reuse (the member table, the regional
-subsets) are written once to the shared folder and read back; nothing is held in executor
+newest. Tables that many jobs reuse (the member table, the decoded records, the
+regional subsets) are written once to the shared folder and read back; nothing is held in executor
 memory. The newest release's id is resolved once as a scalar so its filter reaches
 the Parquet scan of ``raw_records``.
 """
@@ -96,7 +96,13 @@ class Registry:
 
     @cached_property
     def decoded(self) -> DataFrame:
-        return dumps.decoded_records(self.tables.raw_records, self.members)
+        """The decoded records of every release, written once as a typed table.
+
+        Every all-release job of the session (fields, flat table, subsets,
+        registry timeline, folding) reads these typed rows instead of parsing the
+        dump text again; parsing is the dominant cost of those jobs.
+        """
+        return cut_lineage(dumps.decoded_records(self.tables.raw_records, self.members))
 
     @cached_property
     def subset(self) -> DataFrame:
