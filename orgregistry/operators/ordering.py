@@ -3,8 +3,9 @@
 ``row_number()`` over an unpartitioned window moves every row into one task. Here
 the rows are range-partitioned and sorted in parallel; each row takes a per-task
 sequence number from ``monotonically_increasing_id`` (task index in the upper
-bits, row number in the lower 33 bits), the result is checkpointed so the numbers
-are fixed, and a tiny table of per-task counts turns them into dense positions.
+bits, row number in the lower 33 bits), the result is written to the shared folder
+so the numbers are fixed, and a tiny table of per-task counts turns them into dense
+positions.
 The count table has one row per task, so broadcasting it is bounded by the
 number of partitions.
 """
