@@ -27,15 +27,18 @@ def search_table_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 def browse_order(spark: SparkSession, root: str) -> DataFrame:
+    """Browse records ranked by display name, case and accents ignored, ties by key."""
     return Registry.shared(spark, root).browse.select(F.col("browse_pos").alias("pos"), "key", "display_name")
 
 
 def status_filter(spark: SparkSession, root: str, statuses: Sequence[str] = ("active",)) -> DataFrame:
+    """Browse records whose status is one of ``statuses``; an empty set keeps all."""
     return search.status_filter(Registry.shared(spark, root).browse, statuses).select("key", "status")
 
 
 def type_filter(spark: SparkSession, root: str,
                 kinds: Sequence[str] = ("education", "funder")) -> DataFrame:
+    """Browse records having any of ``kinds``; an empty set keeps all."""
     return search.type_filter(Registry.shared(spark, root).browse, kinds).select("key")
 
 
@@ -49,32 +52,38 @@ def city_filter(spark: SparkSession, root: str, city: str | None = None) -> Data
 
 
 def name_search(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored request matched against the folded names, id and key of each record."""
     reg = Registry.shared(spark, root)
     return search.name_search(reg.browse, reg.tables.search_requests)
 
 
 def faceted_search(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored request answered with all four filters, ranked in browse order."""
     reg = Registry.shared(spark, root)
     return search.faceted_search(reg.browse, reg.tables.search_requests).select(
         "request_id", "key", "pos")
 
 
 def result_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Matching and total browse records for every stored request."""
     reg = Registry.shared(spark, root)
     results = search.faceted_search(reg.browse, reg.tables.search_requests)
     return search.result_counts(reg.tables.search_requests, results, reg.browse.count())
 
 
 def lookup_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """Browse rows of the keys of the stored link map; unknown keys give nothing."""
     reg = Registry.shared(spark, root)
     return search.lookup_by_key(reg.browse, reg.tables.known_links)
 
 
 def type_facet(spark: SparkSession, root: str) -> DataFrame:
+    """Known organization types present in the browse table, in vocabulary order."""
     return search.type_facet(Registry.shared(spark, root).browse)
 
 
 def city_facet(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct non-empty primary cities of the browse table in root-locale order."""
     return search.city_facet(Registry.shared(spark, root).browse)
 
 
@@ -94,11 +103,13 @@ def visitor_locale_order(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_relationships(spark: SparkSession, root: str) -> DataFrame:
+    """Every relationship of the browse records, marked inside or outside the subset."""
     reg = Registry.shared(spark, root)
     return profiles.edges(reg.browse_records, reg.newest_subset.select("key"))
 
 
 def relationship_order(spark: SparkSession, root: str) -> DataFrame:
+    """Each browse record's relationships ranked by type, then label, then position."""
     edges = resolve_relationships(spark, root)
     return profiles.relationship_order(edges).select("key", "pos", "edge_pos", "type")
 

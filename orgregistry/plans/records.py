@@ -65,39 +65,48 @@ def duplicate_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def record_key(spark: SparkSession, root: str) -> DataFrame:
+    """The key (last path segment of the id) of every decoded record."""
     return _decoded(spark, root).select(*RECORD_ID, "key")
 
 
 def display_name(spark: SparkSession, root: str) -> DataFrame:
+    """The display name of every decoded record."""
     return _per_record(spark, root, display_name=fields.display_name())
 
 
 def acronyms(spark: SparkSession, root: str) -> DataFrame:
+    """The acronyms of every decoded record in stored order, repeats kept."""
     return _per_record(spark, root, acronyms=fields.acronyms())
 
 
 def alt_names(spark: SparkSession, root: str) -> DataFrame:
+    """Labels and aliases of every decoded record without the display name, empties and repeats."""
     return _per_record(spark, root, alt_names=fields.alt_names())
 
 
 def name_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The names of every v2 record by group: display, alias, acronym, label."""
     return profiles.name_groups(_decoded(spark, root))
 
 
 def primary_city(spark: SparkSession, root: str) -> DataFrame:
+    """The first non-empty city of every decoded record, or an empty string."""
     return _per_record(spark, root, primary_city=fields.primary_city())
 
 
 def all_cities(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct non-empty cities of every decoded record in stored order."""
     return _per_record(spark, root, cities=fields.all_cities())
 
 
 def location_label(spark: SparkSession, root: str) -> DataFrame:
+    """City, subdivision and country of the first location of every v2 record."""
     v2 = _decoded(spark, root).where(F.col("schema_version") == "v2")
     return v2.select(*RECORD_ID, fields.location_label().alias("location_label"))
 
 
 def core_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Types, status, founding year and admin dates of every decoded record, as text."""
     return _per_record(spark, root, types=fields.types(), status=fields.status(),
                        established=fields.established(), created=fields.created(),
                        modified=fields.modified())
@@ -112,6 +121,7 @@ def clean_list_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def external_ids(spark: SparkSession, root: str) -> DataFrame:
+    """ISNI, funder and Wikidata identifiers of every decoded record."""
     cols = {col: fields.external_id_values(v2, v1) for v2, v1, col in config.EXTERNAL_ID_TYPES}
     return _per_record(spark, root, **cols)
 
@@ -127,6 +137,7 @@ def _preferred_entries(decoded: DataFrame) -> DataFrame:
 
 
 def preferred_external_id(spark: SparkSession, root: str) -> DataFrame:
+    """One preferred value per external-id entry of every v2 record."""
     return _preferred_entries(_decoded(spark, root))
 
 
@@ -145,10 +156,12 @@ def external_id_urls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def web_links(spark: SparkSession, root: str) -> DataFrame:
+    """The website and the labelled links of every decoded record."""
     return _per_record(spark, root, website=fields.website(), links=fields.link_list())
 
 
 def relationships_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Target keys of every decoded record's relationships in five typed lists."""
     return _per_record(spark, root, **fields.relationship_lists())
 
 

@@ -33,6 +33,7 @@ def latest_entity(rows: DataFrame) -> DataFrame:
 
 
 def streaming_companion_latest(spark: SparkSession, root: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """The latest entity per (source, registry id) after reading the companion stream to its end."""
     tables = Tables(spark, root)
     folder = stream_folder(spark, "companion-latest", root)
     stream = tables.stream("companions", max_files_per_trigger)
