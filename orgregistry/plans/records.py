@@ -346,7 +346,7 @@ WHERE f.used AND (NOT json_valid(r.raw) OR json_type(r.raw) <> 'OBJECT'
                   OR trim(r.raw ->> '$.id') = '')
 """
 
-DISPLAY_SQL = DECODED_SQL + """,
+DISPLAY_PART_SQL = """
 named AS (SELECT *, CAST(json_extract(raw, '$.names') AS JSON[]) AS names FROM decoded),
 display AS (
   SELECT *,
@@ -362,6 +362,8 @@ display AS (
               ELSE key END AS display_name
   FROM named)"""
 
+DISPLAY_SQL = DECODED_SQL + "," + DISPLAY_PART_SQL
+
 DISPLAY_NAME_SQL = "WITH " + DISPLAY_SQL + """
 SELECT release_id, member, row_pos, display_name FROM display
 """

@@ -118,3 +118,9 @@ def test_guarded_refresh_publishes_only_on_pass(spark, sf001):
     assert all(after[name] and after[name] != before[name] for name in before)
     published = spark.read.parquet(after["subset"])
     assert published.count() == n
+
+
+def test_export_order_matches_reference_sql(spark, duck, sf001):
+    from tests.conftest import duck_rows, spark_rows
+
+    assert spark_rows(publish.export_order(spark, sf001)) == duck_rows(duck, publish.EXPORT_ORDER_SQL)
