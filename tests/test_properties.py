@@ -51,3 +51,28 @@ def test_csv_lines_parse_back(spark, rows):
     for line, row in zip(lines, rows):
         parsed = next(csv.reader(io.StringIO(line, newline=""))) if line else ["", "", ""]
         assert parsed == list(row)
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from orgregistry.config import SAXONY
+    from orgregistry.operators import search, subset
+    from orgregistry.plans.context import Registry
+    from orgregistry.sources import dumps
+
+    reg = Registry.shared(spark, sf001)
+    requests = reg.tables.search_requests
+    raw = reg.tables.raw_records
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("3", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            shuffled = raw.repartition(int(parts))
+            members = dumps.detect_schema(shuffled)
+            sub = subset.region_subset(dumps.decoded_records(shuffled, members), members, SAXONY)
+            found = search.faceted_search(reg.browse, requests.repartition(int(parts)))
+            results.append((sorted(map(tuple, sub.select("release_id", "row_pos", "key").collect())),
+                            sorted(map(tuple, found.select("request_id", "key", "pos").collect()))))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
