@@ -26,13 +26,15 @@ class Format:
 
 
 FORMATS = (
-    Format("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    # The lookahead rules most characters out before the alternatives are tried.
+    Format("assign", r"""(?=[pPsStTaA])((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     Format("access", r"AKIA[A-Z0-9]+", 0, 16),
-    Format("hex", r"[0-9a-f]+", 0, 32),
+    # Whole runs only: the lookbehind keeps the search from starting again inside a run.
+    Format("hex", r"(?<![0-9a-f])[0-9a-f]{32,}", 0, 32),
 )
 # Candidates for the character models.
 RANDOM_KIND = "random"
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 # Mean log-likelihood ratio per character from which a candidate counts as random.
 THRESHOLD = 0.7
 
