@@ -20,7 +20,6 @@ from orgregistry.session import cut_lineage
 
 # Words are runs of digits, ASCII letters and anything beyond ASCII; A-Z count as a-z.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 PHRASE_WORDS = 10
 # Phrase tables of up to this many rows are broadcast; larger ones are joined by shuffle.
 BROADCAST_ROWS = 200_000
@@ -55,7 +54,16 @@ def phrases_of(items: DataFrame, item_column: str, text_column: str, length: int
     return runs.select("item_id", F.xxhash64("phrase").alias("phrase_id"), "phrase").distinct()
 
 
-def rarest_words(docs: DataFrame, text_column: str, phrases: DataFrame) -> DataFrame:
+def read_texts(docs: DataFrame, text_column: str) -> DataFrame:
+    """The words of every text, stored once for the steps that follow.
+
+    Columns: text_hash, text_check, words. Null texts are left out.
+    """
+    return cut_lineage(docs.where(F.col(text_column).isNotNull())
+                       .select(*_text_key(text_column), words_of(text_column).alias("words")))
+
+
+def rarest_words(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """The rarest and second rarest word of each phrase by their count in the corpus.
 
     Columns: phrase_id, phrase, ``first`` and ``second`` as (frequency, offset, term). A
@@ -64,7 +72,7 @@ def rarest_words(docs: DataFrame, text_column: str, phrases: DataFrame) -> DataF
     """
     terms = phrases.select("phrase_id", "phrase", F.posexplode("phrase").alias("offset", "term")).distinct()
     wanted = _small(cut_lineage(terms.select("term").distinct()))
-    counts = (docs.select(F.explode(words_of(text_column)).alias("term")).join(wanted, "term")
+    counts = (texts.select(F.explode("words").alias("term")).join(wanted, "term")
               .groupBy("term").agg(F.count(F.lit(1)).alias("frequency")))
     order = F.array_sort(F.collect_list(F.struct("frequency", "offset", "term")))
     ranked = terms.join(counts, "term").groupBy("phrase_id", "phrase").agg(order.alias("order"))
@@ -73,17 +81,19 @@ def rarest_words(docs: DataFrame, text_column: str, phrases: DataFrame) -> DataF
                     F.get("order", F.least(F.size("order") - 1, F.lit(1))).alias("second")))
 
 
-def build_index(docs: DataFrame, text_column: str, terms: DataFrame, reach: int = PHRASE_WORDS) -> DataFrame:
-    """The stored posting lists of ``terms``: one row per text, term and position.
+def build_index(texts: DataFrame, anchors: DataFrame, reach: int = PHRASE_WORDS) -> DataFrame:
+    """The stored posting lists of the anchors' words: one row per text, term and position.
 
-    ``around`` holds the words up to ``reach - 1`` places away and ``around_start`` the
-    position of its first word.
+    For words that are the rarest of a phrase, ``around`` holds the words up to
+    ``reach - 1`` places away and ``around_start`` the position of its first word.
     """
-    texts = docs.select(*_text_key(text_column), words_of(text_column).alias("w"))
-    postings = texts.select(*_TEXT_KEY, "w", F.posexplode("w").alias("position", "term")).join(terms, "term")
-    first = F.greatest(F.col("position") - (reach - 1), F.lit(0))
-    rows = postings.select(*_TEXT_KEY, "term", "position", first.alias("around_start"),
-                           F.slice("w", first + 1, F.col("position") - first + reach).alias("around"))
+    ranked = anchors.select(F.explode(F.array(
+        F.struct("first.term", F.lit(True).alias("rarest")), F.struct("second.term", F.lit(False).alias("rarest")))).alias("t"))
+    terms = _small(cut_lineage(ranked.groupBy("t.term").agg(F.max("t.rarest").alias("rarest"))))
+    postings = texts.select(*_TEXT_KEY, "words", F.posexplode("words").alias("position", "term")).join(terms, "term")
+    start = F.greatest(F.col("position") - (reach - 1), F.lit(0))
+    around = F.when(F.col("rarest"), F.slice("words", start + 1, F.col("position") - start + reach))
+    rows = postings.select(*_TEXT_KEY, "term", "position", start.alias("around_start"), around.alias("around"))
     return cut_lineage(rows.dropDuplicates([*_TEXT_KEY, "term", "position"]))
 
 
@@ -127,11 +137,10 @@ def contamination(docs: DataFrame, items: DataFrame, text_column: str = "text",
     these names. Null and empty texts have no words and no items; items without words
     never occur; without items nothing is hit. Repeated rows are each returned.
     """
+    texts = read_texts(docs, text_column)
     phrases = cut_lineage(phrases_of(items, item_column, item_text_column, length))
-    anchors = cut_lineage(rarest_words(docs, text_column, phrases.select("phrase_id", "phrase").distinct()))
-    terms = anchors.select(F.explode(F.array("first.term", "second.term")).alias("term")).distinct()
-    index = build_index(docs, text_column, _small(cut_lineage(terms)), length)
-    hits = cut_lineage(find_phrases(index, anchors))
+    anchors = cut_lineage(rarest_words(texts, phrases.select("phrase_id", "phrase").distinct()))
+    hits = cut_lineage(find_phrases(build_index(texts, anchors, length), anchors))
 
     places = hits.groupBy(*_TEXT_KEY).agg(F.collect_set(F.struct("start", "length")).alias("places"))
     covered = F.array_distinct(F.flatten(F.transform(
@@ -139,12 +148,13 @@ def contamination(docs: DataFrame, items: DataFrame, text_column: str = "text",
     named = (hits.select(*_TEXT_KEY, "phrase_id").distinct()
              .join(_small(phrases.select("phrase_id", "item_id")), "phrase_id")
              .groupBy(*_TEXT_KEY).agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("_items")))
-    found = places.select(*_TEXT_KEY, F.size(covered).cast("long").alias("_hit")).join(named, _TEXT_KEY)
+    sizes = texts.groupBy(*_TEXT_KEY).agg(F.max(F.size("words")).cast("long").alias("_words"))
+    found = (places.select(*_TEXT_KEY, F.size(covered).cast("long").alias("_hit")).join(named, _TEXT_KEY)
+             .join(sizes, _TEXT_KEY, "right").select(F.struct(*_TEXT_KEY).alias("_text_key"), "_words", "_hit", "_items"))
 
     kept = [c for c in docs.columns if c not in ("n_words", "n_hit", "items")]
-    counted = docs.select(*kept, F.coalesce(F.regexp_count(text_column, F.lit(WORD_ANY_CASE)), F.lit(0))
-                          .cast("long").alias("n_words"), F.struct(*_text_key(text_column)).alias("_text_key"))
-    keyed = found.select(F.struct(*_TEXT_KEY).alias("_text_key"), "_hit", "_items")
-    return counted.join(keyed, "_text_key", "left").select(
-        *kept, "n_words", F.coalesce("_hit", F.lit(0).cast("long")).alias("n_hit"),
+    keyed = docs.select(*kept, F.struct(*_text_key(text_column)).alias("_text_key"))
+    zero = F.lit(0).cast("long")
+    return keyed.join(found, "_text_key", "left").select(
+        *kept, F.coalesce("_words", zero).alias("n_words"), F.coalesce("_hit", zero).alias("n_hit"),
         F.coalesce("_items", F.array().cast("array<string>")).alias("items"))
