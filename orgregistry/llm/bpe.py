@@ -9,6 +9,7 @@ tokens back from the end gives the ids, in time linear in the matches.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from orgregistry.llm.byte_level import SPLIT_PATTERN, WHITE_SPACE, read_vocabulary_file, vocabulary
 
 # Remembered words and token pairs per Python worker; both memories start afresh when full.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 1_000_000
 PAIRS_KEPT = 1_000_000
 
 _PIECES = regex.compile(SPLIT_PATTERN)
@@ -38,7 +39,7 @@ class PrefixEncoder:
         self.rank = {pair: i for i, pair in enumerate(known.merges)}
         self.parts = dict(zip(known.made, known.merges))
         self.made_at = {token: i for i, token in enumerate(known.made)}
-        self.length = {i: len(token) for token, i in known.ids.items()}
+        self.length = [len(known.bytes_of.get(i, b"")) for i in range(max(known.bytes_of) + 1)]
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for token, i in known.ids.items():
             self.automaton.add_word(token.decode("latin-1"), i)
@@ -46,16 +47,21 @@ class PrefixEncoder:
         self.special = re.compile("(" + "|".join(
             re.escape(s) for s in sorted(self.specials, key=len, reverse=True)) + ")") if self.specials else None
         self.pairs: dict[tuple[int, int], bool] = {}
+        self.edges: dict[tuple[int, int], list[tuple[int, float]]] = {}
         self.words: dict[str, bytes] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The parts that stood at one edge of a token while it was built, each with the
         merge that absorbed it (infinite for the token itself)."""
+        if (token, side) in self.edges:
+            return self.edges[token, side]
+        whole = token
         found: list[tuple[int, float]] = [(token, float("inf"))]
         while token in self.parts:
             absorbed = self.made_at[token]
             token = self.parts[token][side]
             found.append((token, absorbed))
+        self.edges[whole, side] = found
         return found
 
     def can_adjoin(self, a: int, b: int) -> bool:
@@ -67,9 +73,11 @@ class PrefixEncoder:
         """
         known = self.pairs.get((a, b))
         if known is None:
-            known = not any(
-                (merge := self.rank.get((x, y))) is not None and merge < x_end and merge <= y_end
-                for x, x_end in self._edge(a, 1) for y, y_end in self._edge(b, 0))
+            known, right = True, self._edge(b, 0)
+            for x, x_end in self._edge(a, 1):
+                for y, y_end in right:
+                    if (x, y) in self.rank and self.rank[x, y] < x_end and self.rank[x, y] <= y_end:
+                        known = False
             if len(self.pairs) >= PAIRS_KEPT:
                 self.pairs.clear()
             self.pairs[a, b] = known
@@ -77,23 +85,29 @@ class PrefixEncoder:
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """The ids of one piece of the split pattern."""
-        last = [-1] * (len(piece) + 1)
+        last, length, known = [-1] * (len(piece) + 1), self.length, self.pairs.get
         for end, token in self.automaton.iter(piece.decode("latin-1")):
-            if last[end + 1] < 0:
-                start = end + 1 - self.length[token]
-                if start == 0 or self.can_adjoin(last[start], token):
-                    last[end + 1] = token
+            end += 1
+            if last[end] < 0:
+                if end > length[token]:
+                    before = last[end - length[token]]
+                    fits = known((before, token))
+                    if not (self.can_adjoin(before, token) if fits is None else fits):
+                        continue
+                last[end] = token
         ids, at = [], len(piece)
         while at:
             ids.append(last[at])
-            at -= self.length[last[at]]
+            at -= length[last[at]]
         return ids[::-1]
 
     def _word(self, word: str) -> bytes:
-        ids = [i for piece in _PIECES.findall(word) for i in self.encode_piece(piece.encode())]
+        pieces = _PIECES.findall(word)
+        if len(pieces) > 1:  # a word and its punctuation: the word is often known without it
+            return b"".join([self.words.get(piece) or self._word(piece) for piece in pieces])
+        packed = array("i", self.encode_piece(word.encode())).tobytes()
         if len(self.words) >= WORDS_KEPT:
             self.words.clear()
-        packed = np.array(ids, np.int32).tobytes()
         if len(word) <= 64:
             self.words[word] = packed
         return packed
