@@ -126,7 +126,7 @@ def prepared_requests(requests: DataFrame) -> DataFrame:
     q = F.col("q")
     return requests.select(
         "request_id",
-        F.when(q.isNotNull() & (q != ""), fold(q)).alias("fq"),
+        F.nullif(fold(q), F.lit("")).alias("fq"),  # text that folds to nothing asks for nothing
         statuses.alias("want_statuses"),
         F.when(F.size(or_empty(F.col("types"))) > 0, F.col("types")).alias("want_types"),
         F.when(F.col("city") != "", F.col("city")).alias("want_city"))
@@ -181,9 +181,9 @@ def _request_probes(reqs: DataFrame, text_only: bool) -> DataFrame:
         by_status = F.transform(F.col("want_statuses"), lambda s: F.concat(F.lit("s:"), s))
         by_type = F.transform(F.col("want_types"), lambda t: F.concat(F.lit("t:"), t))
         probes = (F.when(F.col("fq").isNotNull(), text)
-                  .when(F.size(F.col("want_statuses")) > 0, by_status)
                   .when(F.col("want_city").isNotNull(), F.array(F.concat(F.lit("c:"), F.col("want_city"))))
                   .when(F.col("want_types").isNotNull(), by_type)
+                  .when(F.size(F.col("want_statuses")) > 0, by_status)
                   .otherwise(F.array(F.lit(MATCH_ALL))))
     return reqs.select("*", F.explode(F.array_distinct(probes)).alias("probe"))
 

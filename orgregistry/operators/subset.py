@@ -67,22 +67,12 @@ def region_subset_records(decoded: DataFrame, members: DataFrame,
                           region: Region = SAXONY) -> DataFrame:
     """Decoded records (all columns) forming the region's subset of each release.
 
-    The subset is stored in the release's preferred version; a record belongs to
-    it when its id matches the region in either used member of that release.
-    Only releases that carry both versions need that union of ids: there the
-    region-sized id set is joined back (adaptive execution broadcasts it once its
-    measured size is small, and keeps a shuffled join otherwise). Every other
-    release is filtered row by row, so its records are parsed once.
+    The subset is stored in the release's preferred version; a record belongs to it when
+    its id matches the region in either used member of that release, so all copies of a
+    repeated record stay together. The region-sized set of ids is joined back; adaptive
+    execution broadcasts it once its measured size is small.
     """
-    preferred = decoded_preferred(decoded, members)
-    dual = dual_version_releases(members)
-    if not dual:
-        return preferred.where(in_region(region))
-    in_dual = F.col("release_id").isin(dual)
-    single = preferred.where(~in_dual & in_region(region))
-    ids = region_ids(decoded.where(in_dual), region)
-    both = preferred.where(in_dual).join(ids, ["release_id", "id"], "left_semi")
-    return single.unionByName(both)
+    return decoded_preferred(decoded, members).join(region_ids(decoded, region), ["release_id", "id"], "left_semi")
 
 
 SUBSET_COLUMNS = ("release_id", "member", "row_pos", "key", "schema_version", "id", "raw")
@@ -91,7 +81,8 @@ SUBSET_COLUMNS = ("release_id", "member", "row_pos", "key", "schema_version", "i
 def region_subset(decoded: DataFrame, members: DataFrame, region: Region = SAXONY) -> DataFrame:
     """The region's records of every release, unchanged, in the stored version.
 
-    Repeated rows stay repeated; decoded records never have null ids.
+    Repeated rows stay repeated. Decoded records never have null ids: such rows are
+    reported by :func:`orgregistry.sources.dumps.quarantine`.
     """
     return region_subset_records(decoded, members, region).select(*SUBSET_COLUMNS)
 

@@ -25,19 +25,32 @@ from orgregistry.session import shared_dir
 POINTER = "CURRENT"
 
 
+def _arrow_uri(uri: str) -> str:
+    """``uri`` with the scheme name that Arrow knows for the same store."""
+    scheme, mark, rest = uri.partition("://")
+    return f"s3://{rest}" if mark and scheme in ("s3a", "s3n") else uri
+
+
 def _fs(uri: str) -> tuple[pafs.FileSystem, str]:
     if "://" not in uri and uri.startswith("file:"):
         uri = "file://" + uri[len("file:"):]
+    uri = _arrow_uri(uri)
     if "://" not in uri:
         return pafs.LocalFileSystem(), uri
     return pafs.FileSystem.from_uri(uri)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the cluster's default filesystem where it has none."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop).toString()
+
+
 def write_text_file(uri: str, text: str) -> None:
     """Write one UTF-8 text file, replacing it in a single rename when possible."""
     fs, path = _fs(uri)
     fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
-    tmp = f"{path}.tmp"
+    tmp = f"{path}.{uuid.uuid4().hex}.tmp"
     with fs.open_output_stream(tmp) as out:
         out.write(text.encode("utf-8"))
     fs.move(tmp, path)

@@ -35,8 +35,9 @@ def _skip_space(buf: str, i: int) -> int:
 def iter_array_elements(stream: io.TextIOBase) -> Iterator[object]:
     """Elements of a JSON array read from a text stream, one at a time.
 
-    Yields nothing when the text is not an array or the array is empty; the
-    buffer holds at most one element plus one read chunk.
+    Yields nothing when the text is not an array or the array is empty, and raises
+    ``ValueError`` when an array is broken or cut off. The buffer holds at most one
+    element plus one read chunk.
     """
     buf = stream.read(CHUNK_CHARS)
     i = _skip_space(buf, 0)
@@ -49,7 +50,7 @@ def iter_array_elements(stream: io.TextIOBase) -> Iterator[object]:
         while i >= len(buf):
             more = stream.read(CHUNK_CHARS)
             if not more:
-                return
+                raise ValueError("the array is cut off")
             buf, i = buf[i:] + more, 0
             i = _skip_space(buf, i)
         ch = buf[i]
@@ -60,7 +61,7 @@ def iter_array_elements(stream: io.TextIOBase) -> Iterator[object]:
             expect_value = True
             continue
         if not expect_value:
-            return
+            raise ValueError("a comma is missing between elements")
         exhausted = False
         while True:
             try:
@@ -71,19 +72,26 @@ def iter_array_elements(stream: io.TextIOBase) -> Iterator[object]:
                     break
             except json.JSONDecodeError:
                 if exhausted:
-                    return
+                    raise ValueError("an element is broken") from None
             more = stream.read(CHUNK_CHARS)
             exhausted = not more
             buf, i = buf[i:] + more, 0
         yield value
         expect_value = False
-        buf, i = buf[end:], 0
+        i = end
 
 
 def _is_json_member(name: str) -> bool:
     return name.endswith(".json") and not name.startswith("__MACOSX")
 
 
+def _elements_of(text: io.TextIOBase, path: str, member: str) -> Iterator[object]:
+    try:
+        yield from iter_array_elements(text)
+    except ValueError as problem:
+        raise ValueError(f"{path}, member {member}: {problem}") from problem
+
+
 def decode_archive(path: str, release_id: int) -> Iterator[pd.DataFrame]:
     """Rows (release_id, member, member_pos, row_pos, raw) of one archive, in batches."""
     fs, local = _fs(path)
@@ -94,7 +102,7 @@ def decode_archive(path: str, release_id: int) -> Iterator[pd.DataFrame]:
             rows: list[tuple] = []
             with archive.open(info) as raw_member:
                 text = io.TextIOWrapper(raw_member, encoding="utf-8")
-                for row_pos, value in enumerate(iter_array_elements(text)):
+                for row_pos, value in enumerate(_elements_of(text, path, info.filename)):
                     raw = json.dumps(value, ensure_ascii=False, separators=(",", ":"))
                     rows.append((release_id, info.filename, member_pos, row_pos, raw))
                     if len(rows) >= BATCH_ROWS:
@@ -109,7 +117,7 @@ def read_dump_archives(spark: SparkSession, folder: str, partitions: int | None
     """One row per array element of every JSON member of every ``<release_id>.zip``.
 
     Non-JSON members, ``__MACOSX`` members and members that are not arrays yield
-    nothing. ``raw`` is compact JSON with the original key order, nulls, unknown
+    nothing; a damaged array fails the job and names its archive and member. ``raw`` is compact JSON with the original key order, nulls, unknown
     fields and non-ASCII characters.
     """
     paths = (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)

@@ -62,13 +62,13 @@ def streaming_issue_links(spark: SparkSession, root: str, max_files_per_trigger:
     comments = reg.tables.stream("issue_comments", max_files_per_trigger)
 
     def from_issues(batch: DataFrame) -> DataFrame:
-        found = (ops.links_from_titles(batch, keys).withColumn("r", F.lit(1))
-                 .unionByName(ops.links_from_bodies(batch, keys).withColumn("r", F.lit(2))))
+        found = (ops.title_mentions(batch).withColumn("r", F.lit(1))
+                 .unionByName(ops.body_mentions(batch).withColumn("r", F.lit(2))))
         seen = batch.select(F.lit(None).cast("string").alias("key"), "number", F.lit(0).alias("r"))
         return found.unionByName(seen)
 
     def from_comments(batch: DataFrame) -> DataFrame:
-        return ops.links_from_comments(batch, keys).withColumn("r", F.lit(3))
+        return ops.comment_mentions(batch).withColumn("r", F.lit(3))
 
     _run(issues, folder, "issues", from_issues)
     _run(comments, folder, "comments", from_comments)
@@ -76,7 +76,10 @@ def streaming_issue_links(spark: SparkSession, root: str, max_files_per_trigger:
     schema = "key string, number bigint, r int"
     rows = _read(spark, f"{folder}/issues", schema).unionByName(_read(spark, f"{folder}/comments", schema))
     existing = rows.where(F.col("r") == 0).select("number").distinct()
-    found = rows.where(F.col("r") > 0)
+    # Batches keep every mention: a key may join the subset after the issue was read.
+    found = (ops.links_to_keys(rows.where("r = 1"), keys).withColumn("r", F.lit(1))
+             .unionByName(ops.links_to_keys(rows.where("r = 2"), keys).withColumn("r", F.lit(2)))
+             .unionByName(ops.links_to_leading_keys(rows.where("r = 3"), keys).withColumn("r", F.lit(3))))
     fresh = (found.join(existing, "number", "left_semi")
              .join(ops.known_pairs(reg.tables.known_links), ["key", "number"], "left_anti")
              .groupBy("key", "number").agg(F.min("r").alias("r")))

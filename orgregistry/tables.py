@@ -19,7 +19,9 @@ class Tables:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        from orgregistry.sinks.files import qualified
+
+        self.root = qualified(spark, root.rstrip("/"))
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
