@@ -46,7 +46,7 @@ class PrefixEncoder:
         self.automaton.make_automaton()
         self.special = re.compile("(" + "|".join(
             re.escape(s) for s in sorted(self.specials, key=len, reverse=True)) + ")") if self.specials else None
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}  # by left token << 32 | right token
         self.edges: dict[tuple[int, int], list[tuple[int, float]]] = {}
         self.words: dict[str, bytes] = {}
 
@@ -71,7 +71,7 @@ class PrefixEncoder:
         have a merge of their own that comes before both are absorbed; of equal merges
         the left one goes first.
         """
-        known = self.pairs.get((a, b))
+        known = self.pairs.get(a << 32 | b)
         if known is None:
             known, right = True, self._edge(b, 0)
             for x, x_end in self._edge(a, 1):
@@ -80,18 +80,21 @@ class PrefixEncoder:
                         known = False
             if len(self.pairs) >= PAIRS_KEPT:
                 self.pairs.clear()
-            self.pairs[a, b] = known
+            self.pairs[a << 32 | b] = known
         return known
 
-    def encode_piece(self, piece: bytes) -> list[int]:
+    def encode_piece(self, piece: str) -> list[int]:
         """The ids of one piece of the split pattern."""
+        if not piece.isascii():
+            piece = piece.encode().decode("latin-1")  # one character per byte
         last, length, known = [-1] * (len(piece) + 1), self.length, self.pairs.get
-        for end, token in self.automaton.iter(piece.decode("latin-1")):
+        for end, token in self.automaton.iter(piece):
             end += 1
             if last[end] < 0:
-                if end > length[token]:
-                    before = last[end - length[token]]
-                    fits = known((before, token))
+                start = end - length[token]
+                if start:
+                    before = last[start]
+                    fits = known(before << 32 | token)
                     if not (self.can_adjoin(before, token) if fits is None else fits):
                         continue
                 last[end] = token
@@ -102,10 +105,11 @@ class PrefixEncoder:
         return ids[::-1]
 
     def _word(self, word: str) -> bytes:
-        pieces = _PIECES.findall(word)
-        if len(pieces) > 1:  # a word and its punctuation: the word is often known without it
-            return b"".join([self.words.get(piece) or self._word(piece) for piece in pieces])
-        packed = array("i", self.encode_piece(word.encode())).tobytes()
+        if not (word[1:] if word[0] == " " else word).isalpha():  # letters alone are one piece
+            pieces = _PIECES.findall(word)
+            if len(pieces) > 1:  # a word and its punctuation: the word is often known without it
+                return b"".join([self.words.get(piece) or self._word(piece) for piece in pieces])
+        packed = array("i", self.encode_piece(word)).tobytes()
         if len(self.words) >= WORDS_KEPT:
             self.words.clear()
         if len(word) <= 64:
