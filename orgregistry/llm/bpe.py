@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from orgregistry.llm.byte_level import SPLIT_PATTERN, WHITE_SPACE, read_vocabulary_file, vocabulary
 
 # Remembered words and token pairs per Python worker; both memories start afresh when full.
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 500_000
 PAIRS_KEPT = 1_000_000
 
 _PIECES = regex.compile(SPLIT_PATTERN)

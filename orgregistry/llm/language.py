@@ -3,12 +3,13 @@
 The network reads each word forwards and backwards, byte by byte, and gives every
 position a probability per language; a document's language has the highest mean over
 its positions. A word's positions depend on the word alone, so each different word runs
-through the network once per worker and counts as often as it occurs.
+through the network once per task and counts as often as it occurs.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -192,12 +193,12 @@ class _Reader:
         self.network, self.rows = network, {}
         self.sums = np.zeros((0, len(network.languages)))
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
+    def predict(self, texts: pa.Array) -> tuple[list[str], list[float]]:
         langs, scores = [], []
         for at in range(0, len(texts), 1000):
             if len(self.rows) > WORDS_KEPT:
                 self.rows, self.sums = {}, self.sums[:0]
-            documents = [words_in(t) for t in texts[at:at + 1000]]
+            documents = [words_in(t.as_py()) for t in texts.slice(at, 1000)]
             fresh = list(dict.fromkeys(w for d in documents for w in d if w not in self.rows))
             if fresh and self.network.languages:
                 self.rows |= {w: len(self.rows) + i for i, w in enumerate(fresh)}
@@ -214,23 +215,17 @@ class _Reader:
         return langs, scores
 
 
-_readers: dict[bytes, _Reader] = {}
-
-
 def language_of(text: Column | str, network: ByteNetwork) -> Column:
     """The language and score of whole texts, as ``struct<lang, score>``.
 
     Texts that are null or have no letters are ``und`` with score 0. The score is the mean
     probability of the language over the text's positions.
     """
-    key = b"".join(w.tobytes() for w in network.weights.values())[:4096]
-
     @F.arrow_udf(RESULT_SCHEMA)
-    def identify(texts: pa.Array) -> pa.Array:
-        if key not in _readers:
-            _readers.clear()
-            _readers[key] = _Reader(network)
-        langs, scores = _readers[key].predict(texts.to_pylist())
-        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
+    def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        reader = _Reader(network)  # its memory of words ends with the task
+        for texts in batches:
+            langs, scores = reader.predict(texts)
+            yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
     return identify(text)
