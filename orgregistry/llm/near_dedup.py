@@ -8,8 +8,8 @@ weighted Jaccard similarity. Bands of coordinates group candidates, and candidat
 accepted by the exact Jaccard similarity of their shingle sets.
 
 Copies are folded into one text first. In each band group, texts are compared with the
-group's first text, then the parts that stay apart with their neighbours, so work grows
-with the rows of a group and not with their square.
+group's first text; where parts stay apart, every member is compared with the firsts of
+the two parts beside its own. Work grows with the rows of a group, not with their square.
 """
 
 from __future__ import annotations
@@ -240,13 +240,16 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     texts = rows.where("id is not null and text is not null")
     links = cut_lineage(similar_pairs(cut_lineage(led), texts, similarity))
 
-    # Groups that still hold several parts: compare neighbouring parts as well.
-    parts = components(links)
-    rooted = (grouped.join(leaders.select("band"), "band", "left_semi").join(parts, "id", "left")
-              .groupBy("band", F.coalesce("root", "id").alias("root")).agg(F.min("id").alias("id")))
-    previous = F.lag("id").over(Window.partitionBy("band").orderBy("root"))
-    beside = rooted.select(previous.alias("a"), F.col("id").alias("b")).where("a is not null").distinct()
-    untried = cut_lineage(beside.join(led, ["a", "b"], "left_anti"))
+    # Groups that still hold several parts: each member meets the firsts of the parts beside its own.
+    rooted = cut_lineage(grouped.join(leaders.select("band"), "band", "left_semi").join(components(links), "id", "left")
+                         .select("band", "id", F.coalesce("root", "id").alias("root")))
+    in_order = Window.partitionBy("band").orderBy("root")
+    beside = (rooted.groupBy("band", "root").agg(F.min("id").alias("first"))
+              .select("band", "root", F.array(F.lag("first").over(in_order), F.lead("first").over(in_order)).alias("near"))
+              .where("near[0] is not null or near[1] is not null"))
+    met = rooted.join(beside, ["band", "root"]).select("id", F.explode("near").alias("other")).where("other is not null")
+    untried = cut_lineage(met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+                          .join(led, ["a", "b"], "left_anti"))
     more = similar_pairs(untried, texts, similarity)
 
     roots = components(copies.where("a != b").union(links).union(more))

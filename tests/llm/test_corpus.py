@@ -205,6 +205,27 @@ def test_near_duplicates(spark, odd):
     assert near_dedup.near_duplicate_classes(odd).count() == len(ODD)
 
 
+def test_chains_of_near_duplicates_equal_brute_force(spark):
+    rng, texts = random.Random(7), []
+    for _ in range(12):
+        words = _sentence(rng, 200).split()
+        for _ in range(12):  # each text is close to the one before, not to those further back
+            for at in rng.sample(range(200), 3):
+                words[at] = f"edit{len(texts)}x{at}"
+            texts.append(" ".join(words))
+    rng.shuffle(texts)
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(196)} for t in texts]
+    expected = list(range(len(texts)))
+    for a, one in enumerate(sets):
+        for b in range(a):
+            if len(one & sets[b]) >= 0.8 * len(one | sets[b]) and expected[a] != expected[b]:
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if e == high else e for e in expected]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicate_classes(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == expected
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(3000, 16)) * rng.uniform(0.5, 2, (3000, 1))
