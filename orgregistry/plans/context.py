@@ -2,14 +2,15 @@
 
 A :class:`Registry` holds lazily built DataFrames: the release catalog, the member
 table, decoded records and regional subsets, for all releases or only for the
-newest. Tables that many jobs reuse (the member table, the decoded records, the
-regional subsets) are written once to the shared folder and read back; nothing is held in executor
-memory. The newest release's id is resolved once as a scalar so its filter reaches
+newest. Small tables that many jobs reuse (the member table, the regional subsets) are
+written once to the shared folder and read back; nothing is held in executor memory.
+Records are parsed from the dump text, and only in the fields a job names. The newest release's id is resolved once as a scalar so its filter reaches
 the Parquet scan of ``raw_records``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,9 @@ from orgregistry.session import cut_lineage
 from orgregistry.sources import dumps, releases
 from orgregistry.tables import Tables
 
+# The record fields that place an organization in a region.
+PLACE_FIELDS = ("locations", "addresses", "country")
+
 
 def _input_state(tables: Tables) -> tuple:
     """Size and modification time of every input table, to tell a changed folder apart."""
@@ -90,51 +94,50 @@ class Registry:
         every later stage joins it (broadcast) instead of aggregating the dumps again."""
         return cut_lineage(dumps.detect_schema(self.tables.raw_records))
 
-    @cached_property
-    def parsed(self) -> DataFrame:
-        return dumps.parse_used_rows(self.tables.raw_records, self.members)
-
-    @cached_property
-    def decoded(self) -> DataFrame:
-        """The decoded records of every release, written once as a typed table.
+    def parsed(self, fields: Collection[str] | None = None) -> DataFrame:
+        """The rows of used members with the named record fields parsed (None: all)."""
+        return dumps.parse_used_rows(self.tables.raw_records, self.members, fields)
 
-        Every all-release job of the session (fields, flat table, subsets,
-        registry timeline, folding) reads these typed rows instead of parsing the
-        dump text again; parsing is the dominant cost of those jobs.
-        """
-        return cut_lineage(dumps.decoded_records(self.tables.raw_records, self.members))
+    def decoded(self, fields: Collection[str] | None = None) -> DataFrame:
+        """The decoded records of every release with the named record fields (None: all)."""
+        return dumps.decoded_records(self.tables.raw_records, self.members, fields)
 
     @cached_property
     def subset(self) -> DataFrame:
         """The region's subset of every release, materialized once: the history jobs
         (snapshots, guard, manifest, timelines) all start from it, and it is a small
         share of the dumps, so they need not parse every release again."""
-        return cut_lineage(subset_ops.region_subset(self.decoded, self.members, self.region))
+        return cut_lineage(subset_ops.region_subset(self.decoded(PLACE_FIELDS), self.members, self.region))
 
     # --- one release --------------------------------------------------------------
     def release_members(self, release_id: int | None) -> DataFrame:
-        return cut_lineage(dumps.detect_schema(self.release_raw(release_id)))
+        """The member table of one release; a member of undecidable version is an error."""
+        members = cut_lineage(dumps.detect_schema(self.release_raw(release_id)))
+        broken = [r["member"] for r in members.where("schema_version = 'error'").select("member").take(5)]
+        if broken:
+            raise ValueError(f"release {release_id}: cannot tell the schema version of {', '.join(broken)}")
+        return members
 
     def release_subset(self, release_id: int | None, region: Region | None = None) -> DataFrame:
         raw = self.release_raw(release_id)
         members = self.release_members(release_id)
-        return subset_ops.region_subset(dumps.decoded_records(raw, members), members,
+        return subset_ops.region_subset(dumps.decoded_records(raw, members, PLACE_FIELDS), members,
                                         region or self.region)
 
     @cached_property
     def newest_members(self) -> DataFrame:
         return self.release_members(self.latest_id)
 
-    @cached_property
-    def newest_decoded(self) -> DataFrame:
-        return dumps.decoded_records(self.release_raw(self.latest_id), self.newest_members)
+    def newest_decoded(self, fields: Collection[str] | None = None) -> DataFrame:
+        """The decoded records of the newest release with the named record fields (None: all)."""
+        return dumps.decoded_records(self.release_raw(self.latest_id), self.newest_members, fields)
 
     @cached_property
     def newest_subset(self) -> DataFrame:
         """The newest release's subset, materialized once: every newest-release job
         (browse table, links, companions, publishing) starts from this region-sized
         table instead of decoding the release again."""
-        rows = subset_ops.region_subset_records(self.newest_decoded, self.newest_members, self.region)
+        rows = subset_ops.region_subset_records(self.newest_decoded(PLACE_FIELDS), self.newest_members, self.region)
         return cut_lineage(rows.select(*subset_ops.SUBSET_COLUMNS))
 
     @cached_property

@@ -22,18 +22,19 @@ from orgregistry.functions.text import casefold_text, fold
 from orgregistry.operators import flat as flat_ops
 from orgregistry.operators import profiles
 from orgregistry.operators import subset as subset_ops
-from orgregistry.plans.context import Registry
+from orgregistry.plans.context import PLACE_FIELDS, Registry
 from orgregistry.sources import dumps
 
 RECORD_ID = ("release_id", "member", "row_pos")
 
 
-def _decoded(spark: SparkSession, root: str) -> DataFrame:
-    return Registry.shared(spark, root).decoded
+def _decoded(spark: SparkSession, root: str, *parsed: str) -> DataFrame:
+    """Decoded records with only the record fields named in ``parsed``."""
+    return Registry.shared(spark, root).decoded(parsed)
 
 
-def _per_record(spark: SparkSession, root: str, **cols) -> DataFrame:
-    return _decoded(spark, root).select(*RECORD_ID, *[c.alias(n) for n, c in cols.items()])
+def _per_record(spark: SparkSession, root: str, *parsed: str, **cols) -> DataFrame:
+    return _decoded(spark, root, *parsed).select(*RECORD_ID, *[c.alias(n) for n, c in cols.items()])
 
 
 # --- members ------------------------------------------------------------------------
@@ -52,7 +53,7 @@ def dump_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """
     from orgregistry.sinks.files import write_table
 
-    rows = dumps.quarantine(Registry.shared(spark, root).parsed)
+    rows = dumps.quarantine(Registry.shared(spark, root).parsed([]))
     return write_table(spark, rows, "quarantine")
 
 
@@ -71,50 +72,50 @@ def record_key(spark: SparkSession, root: str) -> DataFrame:
 
 def display_name(spark: SparkSession, root: str) -> DataFrame:
     """The display name of every decoded record."""
-    return _per_record(spark, root, display_name=fields.display_name())
+    return _per_record(spark, root, "names", "name", display_name=fields.display_name())
 
 
 def acronyms(spark: SparkSession, root: str) -> DataFrame:
     """The acronyms of every decoded record in stored order, repeats kept."""
-    return _per_record(spark, root, acronyms=fields.acronyms())
+    return _per_record(spark, root, "names", "acronyms", acronyms=fields.acronyms())
 
 
 def alt_names(spark: SparkSession, root: str) -> DataFrame:
     """Labels and aliases of every decoded record without the display name, empties and repeats."""
-    return _per_record(spark, root, alt_names=fields.alt_names())
+    return _per_record(spark, root, "names", "name", "labels", "aliases", alt_names=fields.alt_names())
 
 
 def name_groups(spark: SparkSession, root: str) -> DataFrame:
     """The names of every v2 record by group: display, alias, acronym, label."""
-    return profiles.name_groups(_decoded(spark, root))
+    return profiles.name_groups(_decoded(spark, root, "names"))
 
 
 def primary_city(spark: SparkSession, root: str) -> DataFrame:
     """The first non-empty city of every decoded record, or an empty string."""
-    return _per_record(spark, root, primary_city=fields.primary_city())
+    return _per_record(spark, root, "locations", "addresses", primary_city=fields.primary_city())
 
 
 def all_cities(spark: SparkSession, root: str) -> DataFrame:
     """The distinct non-empty cities of every decoded record in stored order."""
-    return _per_record(spark, root, cities=fields.all_cities())
+    return _per_record(spark, root, "locations", "addresses", cities=fields.all_cities())
 
 
 def location_label(spark: SparkSession, root: str) -> DataFrame:
     """City, subdivision and country of the first location of every v2 record."""
-    v2 = _decoded(spark, root).where(F.col("schema_version") == "v2")
+    v2 = _decoded(spark, root, "locations").where(F.col("schema_version") == "v2")
     return v2.select(*RECORD_ID, fields.location_label().alias("location_label"))
 
 
 def core_attributes(spark: SparkSession, root: str) -> DataFrame:
     """Types, status, founding year and admin dates of every decoded record, as text."""
-    return _per_record(spark, root, types=fields.types(), status=fields.status(),
-                       established=fields.established(), created=fields.created(),
+    return _per_record(spark, root, "types", "status", "established", "admin",
+                       types=fields.types(), status=fields.status(), established=fields.established(), created=fields.created(),
                        modified=fields.modified())
 
 
 def clean_list_values(spark: SparkSession, root: str) -> DataFrame:
     """Each v1 external-id entry's ``all`` (a string or a list) as a clean list."""
-    v1 = _decoded(spark, root).where(F.col("schema_version") == "v1")
+    v1 = _decoded(spark, root, "external_ids").where(F.col("schema_version") == "v1")
     entries = v1.select(*RECORD_ID, F.explode(F.col("r1.external_ids")).alias("id_type", "e"))
     return entries.select(*RECORD_ID, "id_type",
                           clean_list(variant_as_list(F.col("e.all"))).alias("id_values"))
@@ -123,7 +124,7 @@ def clean_list_values(spark: SparkSession, root: str) -> DataFrame:
 def external_ids(spark: SparkSession, root: str) -> DataFrame:
     """ISNI, funder and Wikidata identifiers of every decoded record."""
     cols = {col: fields.external_id_values(v2, v1) for v2, v1, col in config.EXTERNAL_ID_TYPES}
-    return _per_record(spark, root, **cols)
+    return _per_record(spark, root, "external_ids", **cols)
 
 
 def _preferred_entries(decoded: DataFrame) -> DataFrame:
@@ -138,12 +139,12 @@ def _preferred_entries(decoded: DataFrame) -> DataFrame:
 
 def preferred_external_id(spark: SparkSession, root: str) -> DataFrame:
     """One preferred value per external-id entry of every v2 record."""
-    return _preferred_entries(_decoded(spark, root))
+    return _preferred_entries(_decoded(spark, root, "external_ids"))
 
 
 def external_id_urls(spark: SparkSession, root: str) -> DataFrame:
     """A label and a resolver address for each preferred external identifier."""
-    entries = _preferred_entries(_decoded(spark, root))
+    entries = _preferred_entries(_decoded(spark, root, "external_ids"))
     label = F.col("id_type")
     url = F.lit(None).cast("string")
     for kind, name, prefix in reversed(config.EXTERNAL_ID_RESOLVERS):
@@ -157,17 +158,17 @@ def external_id_urls(spark: SparkSession, root: str) -> DataFrame:
 
 def web_links(spark: SparkSession, root: str) -> DataFrame:
     """The website and the labelled links of every decoded record."""
-    return _per_record(spark, root, website=fields.website(), links=fields.link_list())
+    return _per_record(spark, root, "links", website=fields.website(), links=fields.link_list())
 
 
 def relationships_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Target keys of every decoded record's relationships in five typed lists."""
-    return _per_record(spark, root, **fields.relationship_lists())
+    return _per_record(spark, root, "relationships", **fields.relationship_lists())
 
 
 def flatten_records(spark: SparkSession, root: str) -> DataFrame:
     """Every decoded record as the 19-column text table."""
-    return flat_ops.flatten_records(_decoded(spark, root))
+    return flat_ops.flatten_records(Registry.shared(spark, root).decoded())
 
 
 def fold_text(spark: SparkSession, root: str) -> DataFrame:
@@ -177,7 +178,7 @@ def fold_text(spark: SparkSession, root: str) -> DataFrame:
     Python once for the casefold rule.
     """
     reg = Registry.shared(spark, root)
-    decoded = reg.decoded
+    decoded = reg.decoded(["names", "name", "labels", "aliases"])
     v2 = decoded.where(F.col("schema_version") == "v2").select(
         F.explode(F.transform(fields.names(), lambda n: n["value"])).alias("text"))
     v1_rows = decoded.where(F.col("schema_version") == "v1")
@@ -202,7 +203,7 @@ def fold_text(spark: SparkSession, root: str) -> DataFrame:
 
 def _region_filter(spark: SparkSession, root: str, version: str, region: Region) -> DataFrame:
     reg = Registry.shared(spark, root, region)
-    parsed = reg.parsed.join(F.broadcast(dumps.failed_releases(reg.members)), "release_id", "left_anti")
+    parsed = reg.parsed(PLACE_FIELDS).join(F.broadcast(dumps.failed_releases(reg.members)), "release_id", "left_anti")
     return subset_ops.region_filter(parsed.where(F.col("reason").isNull() | (F.col("reason") == "null_id")),
                                     version, region)
 
@@ -230,14 +231,14 @@ def lost_region_records(spark: SparkSession, root: str, region: Region = config.
     drop out of the published subset; curators review them here.
     """
     reg = Registry.shared(spark, root, region)
-    return subset_ops.lost_region_records(reg.decoded, reg.members, region)
+    return subset_ops.lost_region_records(reg.decoded(PLACE_FIELDS), reg.members, region)
 
 
 def multi_region_subsets(spark: SparkSession, root: str,
                          regions: Sequence[Region] = (config.SAXONY, config.BAVARIA)) -> DataFrame:
     """Subsets of several regions of the newest release in one pass over its records."""
     reg = Registry.shared(spark, root)
-    out = subset_ops.multi_region_subsets(reg.newest_decoded, reg.newest_members, regions)
+    out = subset_ops.multi_region_subsets(reg.newest_decoded(PLACE_FIELDS), reg.newest_members, regions)
     return out.select("region", "row_pos", "key")
 
 

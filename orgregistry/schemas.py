@@ -8,6 +8,10 @@ non-string id can be told apart from a string one; values whose JSON shape varie
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
+from pyspark.sql.types import StructType
+
 CORRUPT = "_corrupt"
 
 V2_RECORD = (
@@ -37,6 +41,13 @@ V1_RECORD = (
     f"{CORRUPT} STRING"
 )
 
+
+def record_schema(record: str, fields: Collection[str] | None = None) -> StructType:
+    """The schema ``record`` with its id and only the named top-level fields (None: all)."""
+    whole = StructType.fromDDL(record)
+    return StructType([f for f in whole if fields is None or f.name in {"id", CORRUPT, *fields}])
+
+
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 # The v2 fields read from a folder of one-record files.

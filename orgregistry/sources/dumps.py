@@ -12,6 +12,8 @@ bounded by the archive layout, not by the number of records.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,20 +68,22 @@ def release_schemas(members: DataFrame) -> DataFrame:
             .agg(F.max("schema_version").alias("schema_version")))
 
 
-def parse_records(rows: DataFrame) -> DataFrame:
+def parse_records(rows: DataFrame, fields: Collection[str] | None = None) -> DataFrame:
     """Add ``r2`` and ``r1``: ``raw`` parsed under the schema of its ``schema_version``.
 
+    ``fields`` names the record fields to parse besides the id (None: all of them).
+
     Each text is parsed once: the parsed structs come out of a generator, and the
     optimizer never moves later filters below a generator, so conditions on the
     parse result cannot copy the parse into the scan or into a join.
     """
     is_v2 = F.col("schema_version") == "v2"
-    r2 = F.when(is_v2, F.from_json("raw", schemas.V2_RECORD, schemas.JSON_OPTIONS))
-    r1 = F.when(~is_v2, F.from_json("raw", schemas.V1_RECORD, schemas.JSON_OPTIONS))
+    r2 = F.when(is_v2, F.from_json("raw", schemas.record_schema(schemas.V2_RECORD, fields), schemas.JSON_OPTIONS))
+    r1 = F.when(~is_v2, F.from_json("raw", schemas.record_schema(schemas.V1_RECORD, fields), schemas.JSON_OPTIONS))
     return rows.select("*", F.inline(F.array(F.struct(r2.alias("r2"), r1.alias("r1")))))
 
 
-def parse_used_rows(raw: DataFrame, members: DataFrame) -> DataFrame:
+def parse_used_rows(raw: DataFrame, members: DataFrame, fields: Collection[str] | None = None) -> DataFrame:
     """Rows of used members with the record parsed under its version's schema.
 
     Adds ``schema_version``, ``r2`` (v2 struct or null), ``r1`` (v1 struct or null),
@@ -88,7 +92,7 @@ def parse_used_rows(raw: DataFrame, members: DataFrame) -> DataFrame:
     parses runs per row.
     """
     rows = raw.join(F.broadcast(used_members(members)), ["release_id", "member"])
-    parsed = parse_records(rows)
+    parsed = parse_records(rows, fields)
     # A field of an unexpected type also fills the corrupt-record column, so only
     # rows flagged there are checked again for being a JSON object at all.
     is_v2 = F.col("schema_version") == "v2"
@@ -107,16 +111,17 @@ def quarantine(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("release_id", "member", "row_pos", "reason")
 
 
-def decoded_records(raw: DataFrame, members: DataFrame | None = None) -> DataFrame:
+def decoded_records(raw: DataFrame, members: DataFrame | None = None,
+                    fields: Collection[str] | None = None) -> DataFrame:
     """The decoded records of every release in ``raw``, with ``key``.
 
     Columns: release_id, member, member_pos, row_pos, schema_version, raw, id, key,
-    r2, r1. A release with a member of undecidable version fails as a whole and
+    r2, r1 (with the named record ``fields``, or all). A release with a member of undecidable version fails as a whole and
     contributes no records (see :func:`failed_releases`).
     """
     if members is None:
         members = detect_schema(raw)
-    parsed = parse_used_rows(raw, members).join(
+    parsed = parse_used_rows(raw, members, fields).join(
         F.broadcast(failed_releases(members)), "release_id", "left_anti")
     return (parsed.where(F.col("reason").isNull()).drop("reason")
             .withColumn("key", record_key(F.col("id"))))
