@@ -187,7 +187,8 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataF
 
     Only the texts named in pairs are read into sets; ``docs`` has id and text.
     """
-    named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    # Written first, so that its size is known and a small one spares the texts a shuffle.
+    named = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     sets = cut_lineage(docs.join(named, "id", "left_semi").dropDuplicates(["id"])
                        .select("id", shingle_set("text").alias("set")))
     with_b = pairs.join(sets.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b")
@@ -236,12 +237,13 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
                           .select("id", F.explode("bands").alias("band")).distinct())
 
     leaders = grouped.groupBy("band").agg(F.min("id").alias("a"), F.max("id").alias("_last")).where("a != _last")
-    led = grouped.join(leaders.select("band", "a"), "band").where("id != a").select("a", F.col("id").alias("b")).distinct()
+    shared = cut_lineage(grouped.join(leaders, "band").select("band", "id", "a"))
+    led = cut_lineage(shared.where("id != a").select("a", F.col("id").alias("b")).distinct())
     texts = rows.where("id is not null and text is not null")
-    links = cut_lineage(similar_pairs(cut_lineage(led), texts, similarity))
+    links = cut_lineage(similar_pairs(led, texts, similarity))
 
     # Groups that still hold several parts: each member meets the firsts of the parts beside its own.
-    rooted = cut_lineage(grouped.join(leaders.select("band"), "band", "left_semi").join(components(links), "id", "left")
+    rooted = cut_lineage(shared.join(components(links), "id", "left")
                          .select("band", "id", F.coalesce("root", "id").alias("root")))
     in_order = Window.partitionBy("band").orderBy("root")
     beside = (rooted.groupBy("band", "root").agg(F.min("id").alias("first"))
