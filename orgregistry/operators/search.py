@@ -221,11 +221,15 @@ def name_search(browse: DataFrame, requests: DataFrame) -> DataFrame:
             .where(_text_ok()).select("request_id", "key"))
 
 
+def search_hits(browse: DataFrame, requests: DataFrame) -> DataFrame:
+    """(request_id, key, browse_pos) of every record that passes all four tests of a request."""
+    return (_candidates(browse, requests, text_only=False)
+            .where(_text_ok() & _facets_ok()).select("request_id", "key", "browse_pos"))
+
+
 def faceted_search(browse: DataFrame, requests: DataFrame) -> DataFrame:
     """Every request's results with all four tests, ranked by browse position."""
-    hits = (_candidates(browse, requests, text_only=False)
-            .where(_text_ok() & _facets_ok()).select("request_id", "key", "browse_pos"))
-    return with_group_position(hits, "request_id", "browse_pos")
+    return with_group_position(search_hits(browse, requests), "request_id", "browse_pos")
 
 
 def with_group_position(df: DataFrame, group: str, order: str, name: str = "pos") -> DataFrame:

@@ -67,8 +67,8 @@ def faceted_search(spark: SparkSession, root: str) -> DataFrame:
 def result_counts(spark: SparkSession, root: str) -> DataFrame:
     """Matching and total browse records for every stored request."""
     reg = Registry.shared(spark, root)
-    results = search.faceted_search(reg.browse, reg.tables.search_requests)
-    return search.result_counts(reg.tables.search_requests, results, reg.browse.count())
+    hits = search.search_hits(reg.browse, reg.tables.search_requests)
+    return search.result_counts(reg.tables.search_requests, hits, reg.browse.count())
 
 
 def lookup_by_key(spark: SparkSession, root: str) -> DataFrame:

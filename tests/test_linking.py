@@ -10,7 +10,7 @@ from orgregistry.operators import links
 from orgregistry.plans import companions as comp_jobs
 from orgregistry.plans import curation
 from orgregistry.session import cut_lineage
-from orgregistry.streaming.companions import latest_entity, streaming_companion_latest
+from orgregistry.streaming.companions import SCHEMA, latest_entity, streaming_companion_latest, upsert_table
 from orgregistry.streaming.issue_links import streaming_issue_links
 
 KEY = "0abcdef12"
@@ -134,3 +134,15 @@ def test_companion_panels_match_reference_sql(spark, duck, sf001):
 
     assert spark_rows(comp_jobs.yearly_series(spark, sf001)) == duck_rows(duck, comp_jobs.YEARLY_SERIES_SQL)
     assert spark_rows(comp_jobs.top_topics(spark, sf001)) == duck_rows(duck, comp_jobs.TOP_TOPICS_SQL)
+
+
+def test_companion_table_takes_in_each_batch_once(spark, tmp_path):
+    folder = str(tmp_path)
+    assert upsert_table(spark, folder).isEmpty()
+    batches = [[("a", 5), ("b", 1)], [("a", 3), ("b", 2), ("c", 1)], []]
+    for number, batch in enumerate(batches):
+        rows = [("works_index", key, f"{key}{seq}", seq, None, None, None) for key, seq in batch]
+        spark.createDataFrame(rows, SCHEMA).write.parquet(f"{folder}/updates/batch_id={number}")
+        table = {r.registry_id: r.companion_id for r in upsert_table(spark, folder).collect()}
+    assert table == {"a": "a5", "b": "b2", "c": "c1"}
+    assert upsert_table(spark, folder).count() == 3 and len(list((tmp_path / "table").iterdir())) == 3
