@@ -26,8 +26,10 @@ WORDS_KEPT = 500_000
 PAIRS_KEPT = 1_000_000
 
 _PIECES = regex.compile(SPLIT_PATTERN)
-# White space with the word behind it: cuts only where the split pattern always cuts.
-_WORDS = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+# White space with the letters or other characters behind it: cuts only where the split
+# pattern always cuts. Letters are Latin here and end before an ASCII character.
+_LETTERS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
+_WORDS = re.compile(f"[{WHITE_SPACE}]*+[{_LETTERS}]++(?![^\\x00-\\x7f])|[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 
 
 class PrefixEncoder:
@@ -76,7 +78,8 @@ class PrefixEncoder:
             known, right = True, self._edge(b, 0)
             for x, x_end in self._edge(a, 1):
                 for y, y_end in right:
-                    if (x, y) in self.rank and self.rank[x, y] < x_end and self.rank[x, y] <= y_end:
+                    merged = self.rank.get((x, y))
+                    if merged is not None and merged < x_end and merged <= y_end:
                         known = False
             if len(self.pairs) >= PAIRS_KEPT:
                 self.pairs.clear()
@@ -87,19 +90,18 @@ class PrefixEncoder:
         """The ids of one piece of the split pattern."""
         if not piece.isascii():
             piece = piece.encode().decode("latin-1")  # one character per byte
+        # By the position of the prefix's last byte; the entry behind them is the empty prefix.
         last, length, known = [-1] * (len(piece) + 1), self.length, self.pairs.get
-        for end, token in self.automaton.iter(piece):
-            end += 1
-            if last[end] < 0:
-                start = end - length[token]
-                if start:
-                    before = last[start]
+        for at, token in self.automaton.iter(piece):
+            if last[at] < 0:
+                before = last[at - length[token]]
+                if before >= 0:
                     fits = known(before << 32 | token)
                     if not (self.can_adjoin(before, token) if fits is None else fits):
                         continue
-                last[end] = token
-        ids, at = [], len(piece)
-        while at:
+                last[at] = token
+        ids, at = [], len(piece) - 1
+        while at >= 0:
             ids.append(last[at])
             at -= length[last[at]]
         return ids[::-1]
@@ -161,7 +163,7 @@ def bpe_decode(spark: SparkSession, ids: Column | str, vocabulary_file: str) ->
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
         encoder = _encoder(shared.value)
-        return pa.array([encoder.decode(row.values.to_pylist() if row.is_valid else []) for row in rows],
+        return pa.array([encoder.decode(row.values.to_numpy().tolist() if row.is_valid else []) for row in rows],
                         pa.string())
 
     return decode(ids)
