@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLE_NAMES = (
     "raw_records", "release_pages", "companions", "issues", "issue_comments",
-    "known_links", "code_labels", "search_requests",
+    "known_links", "code_labels", "search_requests", "snapshot_writes", "current_switches",
 )
 
 
