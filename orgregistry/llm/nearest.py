@@ -3,8 +3,10 @@
 Inner products become distances by one more component that gives all vectors one length,
 so clustering and pruning work for vectors of any length. Centroids are fitted on a
 bounded sample; every vector is listed under its nearest centroid and, near a border,
-under others about as close. A search walks a small neighbour graph of the centroids and
-reads the lists whose distance is within a ratio of the nearest.
+under others about as close, found by a walk over a small neighbour graph of the centroids.
+A search reads the lists of the nearest centroids. How many depends on the vectors: sample
+queries are compared with the whole table, and as many lists are read as bring back the
+wanted share of their true neighbours.
 
 Equal vectors are one entry of the lists, with the smallest ids that an answer can hold,
 so a vector that fills a third of the table costs no more than any other. Long lists are
@@ -27,8 +29,9 @@ from orgregistry.session import cut_lineage
 LIST_SIZE, MOST_LISTS, SAMPLE_PER_LIST = 256, 8192, 16
 # A vector is also listed under up to this many centroids within this ratio of the nearest.
 COPIES, COPY_RATIO = 4, 1.1
-# A search reads at most this many lists, within this ratio of the nearest distance.
-PROBES, PROBE_RATIO = 48, 1.6
+# A search reads at least this many lists, and as many more as sample queries need to find
+# this share of their neighbours.
+LEAST_PROBES, RECALL, SAMPLE_QUERIES = 48, 0.96, 200
 GRAPH_DEGREE, BEAM = 24, 96
 BLOCK = 4096
 
@@ -48,6 +51,11 @@ class CentroidGraph:
         rest = np.maximum(self.longest ** 2 - (vectors ** 2).sum(axis=1), 0) ** 0.5 if stored else np.zeros(len(vectors))
         return np.column_stack([vectors, rest])
 
+    def order(self, queries: np.ndarray) -> np.ndarray:
+        """All centroids for each query, the nearest first."""
+        squares = (self.centroids ** 2).sum(axis=1)
+        return np.argsort(squares - 2 * self.lengthen(queries, stored=False) @ self.centroids.T, axis=1, kind="stable")
+
     def search(self, point: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """The nearest centroids found by a best-first walk, with their distances."""
         seen = np.zeros(len(self.centroids), bool)
@@ -117,20 +125,68 @@ def fit_centroids(sample: np.ndarray, longest: float, lists: int, seed: int = 0)
     return graph
 
 
-def _lists_of(graph: CentroidGraph, stored: bool) -> Column:
-    most, ratio = (COPIES, COPY_RATIO) if stored else (PROBES, PROBE_RATIO)
-
+def _lists_of(graph: CentroidGraph) -> Column:
+    """The lists that a stored vector stands in."""
     def choose(vectors: pd.Series) -> pd.Series:
-        points = graph.lengthen(np.stack(vectors.to_numpy()).astype(np.float64), stored)
+        points = graph.lengthen(np.stack(vectors.to_numpy()).astype(np.float64), stored=True)
         chosen = []
         for point in points:
-            lists, distances = graph.search(point, most)
-            chosen.append(lists[distances <= ratio * distances[0] + 1e-12].tolist())
+            lists, distances = graph.search(point, COPIES)
+            chosen.append(lists[distances <= COPY_RATIO * distances[0] + 1e-12].tolist())
         return pd.Series(chosen)
 
     return F.pandas_udf(choose, "array<int>")("vector")
 
 
+def _reads_of(graph: CentroidGraph, probes: int, sample: np.ndarray, count: int) -> Column:
+    """The lists that a query reads, and the score that its ``count`` best entries reach.
+
+    The ``count`` best of a sample of the entries are a lower limit for the best of all.
+    """
+    def choose(vectors: pd.Series) -> pd.DataFrame:
+        lists, least = [], []
+        for at in range(0, len(vectors), 256):
+            queries = np.stack(vectors.iloc[at:at + 256].to_numpy()).astype(np.float64)
+            lists += graph.order(queries)[:, :probes].tolist()
+            if len(sample) < count:
+                least += [float("-inf")] * len(queries)
+            else:
+                least += np.partition(queries @ sample.T, len(sample) - count, axis=1)[:, len(sample) - count].tolist()
+        return pd.DataFrame({"lists": lists, "least": least})
+
+    return F.pandas_udf(choose, "lists array<int>, least double")("vector")
+
+
+def probes_needed(placed: DataFrame, queries: pd.DataFrame, graph: CentroidGraph, count: int) -> int:
+    """How many lists the ``queries`` must read to find ``RECALL`` of their neighbours.
+
+    ``placed`` has every entry with its vector and lists; all of it is compared.
+    """
+    if queries.empty:
+        return LEAST_PROBES
+    asked, names = np.stack(queries["vector"]).astype(np.float64), queries["entry"].to_numpy()
+    places = np.argsort(graph.order(asked), axis=1)
+
+    def compare(parts):
+        for part in parts:
+            scores, entries = asked @ np.stack(part["vector"]).T, part["entry"].to_numpy()
+            scores[names[:, None] == entries] = -np.inf
+            top = min(count, len(entries))
+            best = np.argpartition(scores, len(entries) - top, axis=1)[:, len(entries) - top:]
+            lists = part["lists"].to_numpy()
+            yield pd.DataFrame([(q, scores[q, e], places[q, lists[e]].min()) for q in range(len(asked)) for e in best[q]
+                                if scores[q, e] > -np.inf], columns=["query", "score", "place"])
+
+    nearest = Window.partitionBy("query").orderBy(F.col("score").desc(), "place")
+    found = (placed.mapInPandas(compare, "query int, score double, place int")
+             .withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= count))
+    found = found.groupBy("place").count().orderBy("place").toPandas()
+    if found.empty:
+        return LEAST_PROBES
+    reached = found["count"].cumsum() >= RECALL * found["count"].sum()
+    return max(LEAST_PROBES, int(found["place"][reached].iloc[0]) + 1)
+
+
 def usable_vectors(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """Ids and vectors as doubles, without null, empty, zero or non-finite ones."""
     rows = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
@@ -149,7 +205,8 @@ def _best_in_block(count: int):
             scores = np.stack(part["vector"]) @ stored.T
             top = min(count, len(entries))
             # Ties at the edge stay in: everything from the last place's score up.
-            edge = np.partition(scores, len(entries) - top, axis=1)[:, len(entries) - top]
+            edge = np.maximum(np.partition(scores, len(entries) - top, axis=1)[:, len(entries) - top], part["least"])
+            edge = edge.to_numpy()
             row, column = np.nonzero(scores >= edge[:, None] - 1e-12 * np.abs(edge[:, None]))
             found.append(pd.DataFrame({"query": part["query"].to_numpy()[row], "entry": entries[column], "score": scores[row, column]}))
         return pd.concat(found)
@@ -185,16 +242,20 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, count: int = 20, id_
     sample = entries.orderBy(F.xxhash64("key"), "entry").limit(lists * SAMPLE_PER_LIST).select("vector").toPandas()
     graph = fit_centroids(np.stack(sample["vector"]), longest, lists)
 
-    listed = cut_lineage(entries.select("entry", "vector", F.explode(_lists_of(graph, stored=True)).alias("list")))
-    blocks = listed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    in_blocks = cut_lineage(listed.join(F.broadcast(blocks), "list").select(
-        "list", F.pmod(F.hash("entry"), "blocks").alias("block"), "entry", "vector"))
+    placed = cut_lineage(entries.select("entry", "vector", _lists_of(graph).alias("lists")))
+    listed = placed.select("entry", "vector", F.explode("lists").alias("list"))
+    blocks = cut_lineage(listed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")))
+    in_blocks = listed.join(F.broadcast(blocks), "list").select(
+        "list", F.pmod(F.hash("entry"), "blocks").alias("block"), "entry", "vector")
     asked = cut_lineage(rows.where(queries).join(entries.select("key", "vector", "entry"), ["key", "vector"])
                         .select("id", "entry"))
-    probes = (entries.join(asked, "entry", "left_semi")
-              .select(F.col("entry").alias("query"), "vector", F.explode(_lists_of(graph, stored=False)).alias("list"))
+    searched = cut_lineage(entries.join(asked, "entry", "left_semi").select("entry", "vector"))
+    tried = searched.orderBy(F.xxhash64("vector"), "entry").limit(SAMPLE_QUERIES).toPandas()
+    reads = _reads_of(graph, probes_needed(placed, tried, graph, count), np.stack(sample["vector"]), count + 1)
+    probes = (searched.select(F.col("entry").alias("query"), "vector", reads.alias("reads"))
+              .select("query", "vector", "reads.least", F.explode("reads.lists").alias("list"))
               .join(F.broadcast(blocks), "list")
-              .select("list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "query", "vector"))
+              .select("list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "query", "vector", "least"))
     scored = (probes.groupBy("list", "block").cogroup(in_blocks.groupBy("list", "block"))
               .applyInPandas(_best_in_block(count + 1), f"query {kind}, entry {kind}, score double"))
 

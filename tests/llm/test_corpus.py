@@ -10,6 +10,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -243,6 +244,19 @@ def test_nearest_neighbours(spark):
     assert len(found) == 600 and hits >= 0.9 * 600
 
 
+def test_nearest_neighbours_over_hundreds_of_lists(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "LIST_SIZE", 32)
+    vectors = np.random.default_rng(8).normal(size=(16_000, 64))
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": range(16_000), "embedding": list(vectors)}))
+    found = nearest.nearest_neighbours(table, F.col("id") % 100 == 0, 20).toPandas()
+    hits = 0
+    for query, own in found.groupby("query_id"):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits += len({*np.argsort(-scores)[:20]} & {*own["vec_id"]})
+    assert len(found) == 160 * 20 and hits >= 0.9 * len(found)
+
+
 def test_pipeline_on_odd_rows(spark, odd, sf001):
     done = odd.drop("size")
     for _, stage in corpus_pipeline.STAGES:
