@@ -9,7 +9,9 @@ accepted by the exact Jaccard similarity of their shingle sets.
 
 Copies are folded into one text first. In each band group, texts are compared with the
 group's first text; where parts stay apart, every member is compared with the firsts of
-the two parts beside its own. Work grows with the rows of a group, not with their square.
+the two parts beside its own. What is still apart then is compared in full in small groups.
+In large ones, such as pages of one template, texts meet on their rarest shingles, which
+two similar texts must share unless nearly all they have in common is widespread.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ BANDS, ROWS = 32, 4
 COORDINATES = BANDS * ROWS
 # Darts expected per signature: enough to fill all coordinates at the first try mostly.
 DARTS = COORDINATES * (np.log(COORDINATES) + 4)
+# Texts that share a key all meet if each has at most this many partners in other parts.
+FEW = 32
 # Bytes and words handled at once inside a task.
 SLICE = 1 << 21
 
@@ -218,6 +222,54 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _with_partners(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` (id, root, key) with ``partners``, the mean number of texts of other parts
+    that a text meets under its key, and ``main``, the largest part there."""
+    parts = rows.groupBy(key, "root").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    met = parts.groupBy(key).agg((F.sum("n") - F.sum(F.col("n") * F.col("n")) / F.sum("n")).alias("partners"),
+                                 F.max_by("root", F.struct("n", "root")).alias("main"))
+    return rows.join(met.where("partners > 0"), key)
+
+
+def _across_parts(rows: DataFrame, key: str) -> DataFrame:
+    """All pairs (a, b) under one key whose parts differ; one of them is outside the main part."""
+    outside = rows.where("root != main").select(key, F.col("id").alias("one"), F.col("root").alias("root_one"))
+    met = outside.join(rows.select(key, "id", "root"), key).where("root != root_one")
+    return met.select(F.least("id", "one").alias("a"), F.greatest("id", "one").alias("b")).distinct()
+
+
+def _pairs_of_large_groups(grouped: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) that link all parts of large band groups that can be linked.
+
+    Two similar texts share one of their rarest shingles. If that one is rare, they meet
+    there. If not, all they share is widespread, and at least one of them consists of
+    widespread shingles to 2 s / (1 + s) for the similarity s. Such texts are all similar
+    if their widespread shingles are the same, so the shortest of them stands for the rest.
+    """
+    members = cut_lineage(grouped.select("id", "root").distinct())
+    sets = cut_lineage(texts.join(members, "id").dropDuplicates(["id"]).select("id", "root", shingle_set("text").alias("set")))
+    each = sets.select("id", "root", F.size("set").alias("size"), F.explode("set").alias("shingle"))
+    # Shingles of one part link nothing, but they have places in the order of their texts.
+    alone = F.col("size") - F.count(F.lit(1)).over(Window.partitionBy("id"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("partners", "shingle")) + alone
+    placed = cut_lineage(_with_partners(each, "shingle").withColumn("place", place))
+    first = F.col("place") <= F.col("size") - F.ceil(similarity * F.col("size") - 1e-6) + 1
+    rare = _across_parts(placed.where(first & (F.col("partners") <= FEW)), "shingle")
+
+    common = cut_lineage(placed.where(F.col("partners") > FEW).groupBy("id", "size").agg(
+        F.count(F.lit(1)).alias("common"), F.xxhash64(F.array_sort(F.collect_list("shingle"))).alias("same")))
+    full = common.where(F.col("common") >= 2 * similarity / (1 + similarity) * F.col("size") - 1e-6)
+    shortest = full.groupBy("same").agg(F.min(F.struct("size", "id", "common")).alias("m"))
+    alike = full.join(shortest, "same").where("id != m.id").select(
+        F.least("id", "m.id").alias("a"), F.greatest("id", "m.id").alias("b"))
+    standing = grouped.join(shortest.select("m.*"), "id").select(
+        "band", F.col("id").alias("one"), F.col("root").alias("root_one"), F.col("size").alias("size_one"), F.col("common").alias("common_one"))
+    enough = F.least("common", "common_one") >= similarity / (1 + similarity) * (F.col("size") + F.col("size_one")) - 1e-6
+    widespread = (grouped.join(common, "id").join(standing, "band").where((F.col("root") != F.col("root_one")) & enough)
+                  .select(F.least("id", "one").alias("a"), F.greatest("id", "one").alias("b")))
+    return rare.union(alike).union(widespread).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                            similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: its id and ``class_id``, the smallest id of its class.
@@ -252,7 +304,17 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     met = rooted.join(beside, ["band", "root"]).select("id", F.explode("near").alias("other")).where("other is not null")
     untried = cut_lineage(met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
                           .join(led, ["a", "b"], "left_anti"))
-    more = similar_pairs(untried, texts, similarity)
+    links = cut_lineage(links.union(similar_pairs(untried, texts, similarity)))
+
+    # What is still apart: all pairs of small groups, and those of large ones that can be similar.
+    apart = cut_lineage(_with_partners(shared.select("band", "id").join(components(links), "id", "left")
+                                       .select("band", "id", F.coalesce("root", "id").alias("root")), "band"))
+    rest = _across_parts(apart.where(F.col("partners") <= FEW), "band")
+    large = apart.where(F.col("partners") > FEW)
+    if not large.isEmpty():
+        rest = rest.union(_pairs_of_large_groups(large, texts, similarity)).distinct()
+    rest = cut_lineage(rest.join(led.union(untried), ["a", "b"], "left_anti"))
+    more = similar_pairs(rest, texts, similarity)
 
     roots = components(copies.where("a != b").union(links).union(more))
     return (docs.select(F.col(id_column).alias("id")).join(roots, "id", "left")

@@ -227,6 +227,18 @@ def test_chains_of_near_duplicates_equal_brute_force(spark):
     assert [found[i] for i in range(len(texts))] == expected
 
 
+def test_near_duplicates_within_one_template(spark):
+    rng, texts = random.Random(9), []
+    template = _sentence(rng, 441)
+    for _ in range(150):  # pages of a pair are similar to 0.81, all others to 0.79
+        both = _sentence(rng, 8)
+        texts.append([f"{template} {both} {_sentence(rng, 51)}" for _ in range(2)])
+    rows = [(i + 150 * copy, text) for i, pair in enumerate(texts) for copy, text in enumerate(pair)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicate_classes(docs).collect()}
+    assert found == {i: i % 150 for i in range(300)}
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(3000, 16)) * rng.uniform(0.5, 2, (3000, 1))
