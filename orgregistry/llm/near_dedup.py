@@ -4,7 +4,8 @@ Every run of five words (a shingle) has an endless, fixed stream of darts, each
 arrival time, a height and one of ``COORDINATES`` coordinates. A document's weight for a
 shingle is the height of its region: darts below it hit. The earliest hit per coordinate
 is the signature; two documents agree on a coordinate with the probability of their
-weighted Jaccard similarity. Bands of coordinates group candidates, and candidates are
+weighted Jaccard similarity. Every shingle weighs the same however often a text repeats
+it, so candidates follow the similarity of shingle sets that decides. Bands of coordinates group candidates, and candidates are
 accepted by the exact Jaccard similarity of their shingle sets.
 
 Copies are folded into one text first. In each band group, texts are compared with the
@@ -146,11 +147,11 @@ def _slices(texts: pa.Array) -> list[pa.Array]:
 
 def signatures(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Indexes of the texts that have words, and their signatures."""
-    text, element, times = shingles(texts)
+    text, element, _ = shingles(texts)
     present, index = np.unique(text, return_inverse=True)
     if not len(present):
         return present, np.zeros((0, COORDINATES), np.uint64)
-    return present, _throw(index, element, 1 + np.log(times), len(present))
+    return present, _throw(index, element, np.ones(len(element)), len(present))
 
 
 def _lists(owner: np.ndarray, values: pa.Array, count: int) -> pa.Array:

@@ -11,6 +11,7 @@ import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -227,6 +228,13 @@ def test_chains_of_near_duplicates_equal_brute_force(spark):
     assert [found[i] for i in range(len(texts))] == expected
 
 
+def test_repeated_passages_are_candidates():
+    rng = random.Random(10)
+    passages = [_sentence(rng, 200) for _ in range(40)]
+    once, often = (near_dedup._band_hashes(pa.array(t)).to_pylist() for t in (passages, [" ".join([p] * 20) for p in passages]))
+    assert all({*a} & {*b} for a, b in zip(once, often))
+
+
 def test_near_duplicates_within_one_template(spark):
     rng, texts = random.Random(9), []
     template = _sentence(rng, 441)
