@@ -1,7 +1,7 @@
 """Removal of boilerplate lines that many sites share.
 
-A line is judged by the number of different sites that carry it, not by how often it
-occurs. Each line hash gets a HyperLogLog sketch of its sites; sketches merge while they
+A line is judged by the number of different sites that carry it, and by its share of
+documents: in a large corpus any common sentence reaches many sites by chance. Each line hash gets a HyperLogLog sketch of its sites; sketches merge while they
 are aggregated, so a line on a third of all pages costs no more than any other. Lines
 whose estimate is near the threshold are counted exactly.
 """
@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lines on at least this many sites are boilerplate.
-MIN_SITES = 10
+# Lines on at least this many sites are boilerplate if they stand in at least this share of
+# all documents, or of the documents of the sites that carry them.
+MIN_SITES, MIN_SHARE = 10, 0.005
 SKETCH_BITS = 12
 # Estimates within this share of the threshold, or one site, are checked exactly: three
 # standard errors of a sketch of 2**12 registers.
@@ -44,6 +45,26 @@ def widespread_lines(docs: DataFrame, text_column: str = "text", site_column: st
     return clear.unionByName(exact)
 
 
+def boilerplate_lines(docs: DataFrame, text_column: str = "text", site_column: str = "source",
+                      min_sites: int = MIN_SITES, min_share: float = MIN_SHARE) -> DataFrame:
+    """Hashes of the widespread lines that are too frequent for common sentences.
+
+    One document of each carrying site is left out of the share on those sites: a site
+    carries a line by having one such document, however rare the line is.
+    """
+    site = F.xxhash64(site_column).alias("site")
+    sizes = docs.where(F.col(text_column).isNotNull()).groupBy(site).agg(F.count(F.lit(1)).alias("size"))
+    trimmed = F.transform(F.split(text_column, "\n"), lambda line: F.xxhash64(F.trim(line)))
+    standing = (docs.select(site, F.explode(F.array_distinct(trimmed)).alias("line"))
+                .join(widespread_lines(docs, text_column, site_column, min_sites), "line", "left_semi")
+                .groupBy("line", "site").agg(F.count(F.lit(1)).alias("n")))
+    spread = standing.join(sizes, "site").groupBy("line").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("sites"), F.sum("size").alias("size"))
+    frequent = F.col("n") >= min_share * F.col("total")
+    repeated = (F.col("n") > F.col("sites")) & (F.col("n") - F.col("sites") >= min_share * (F.col("size") - F.col("sites")))
+    return spread.crossJoin(F.broadcast(sizes.agg(F.sum("size").alias("total")))).where(frequent | repeated).select("line")
+
+
 def remove_boilerplate(docs: DataFrame, text_column: str = "text", site_column: str = "source",
                        min_sites: int = MIN_SITES, max_share: float = MAX_SHARE) -> DataFrame:
     """``docs`` without the lines that many sites share.
@@ -56,7 +77,7 @@ def remove_boilerplate(docs: DataFrame, text_column: str = "text", site_column:
     kept = [c for c in docs.columns if c != "removed_lines"]
     keys = docs.select(F.xxhash64(text_column).alias("_text"), F.explode(F.split(text_column, "\n")).alias("line"))
     flagged = (keys.select("_text", F.xxhash64(F.trim("line")).alias("line"))
-               .join(widespread_lines(docs, text_column, site_column, min_sites), "line", "left_semi")
+               .join(boilerplate_lines(docs, text_column, site_column, min_sites), "line", "left_semi")
                .groupBy("_text").agg(F.collect_set("line").alias("_flagged")))
     joined = docs.select(*kept, F.xxhash64(text_column).alias("_text")).join(flagged, "_text", "left")
     split = joined.withColumn("_lines", F.when(F.col("_flagged").isNotNull(), F.split(text_column, "\n")))

@@ -192,6 +192,16 @@ def test_boilerplate_lines(spark, odd):
     assert line_dedup.remove_boilerplate(odd).count() == len(ODD)
 
 
+def test_common_sentences_are_no_boilerplate(spark):
+    rng = random.Random(11)
+    rows = [(i, _sentence(rng, 9) + "\nIt is." * (i < 24) + "\nAll rights reserved" * (i % 49 == 0), f"site{i % 12}")
+            for i in range(12_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = line_dedup.remove_boilerplate(docs).where("removed_lines > 0 or text like '%It is.'")
+    assert {r["doc_id"]: r["text"] for r in found.collect()} == {
+        i: text.replace("\nAll rights reserved", "") for i, text, _ in rows if i < 24 or i % 49 == 0}
+
+
 def test_near_duplicates(spark, odd):
     rng = random.Random(5)
     rows = []
