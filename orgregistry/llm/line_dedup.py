@@ -18,8 +18,6 @@ SKETCH_BITS = 12
 # Estimates within this share of the threshold, or one site, are checked exactly: three
 # standard errors of a sketch of 2**12 registers.
 MARGIN = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
-# A document that would lose more than this share of its characters is itself a copy.
-MAX_SHARE = 0.5
 
 
 def _lines(docs: DataFrame, text_column: str, site_column: str) -> DataFrame:
@@ -66,12 +64,12 @@ def boilerplate_lines(docs: DataFrame, text_column: str = "text", site_column: s
 
 
 def remove_boilerplate(docs: DataFrame, text_column: str = "text", site_column: str = "source",
-                       min_sites: int = MIN_SITES, max_share: float = MAX_SHARE) -> DataFrame:
+                       min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` without the lines that many sites share.
 
     Adds ``removed_lines``, the number of lines taken out, in place of a column of this
-    name. A document that would lose more than ``max_share`` of its characters keeps its
-    text: it is a copy of other documents, which document-level deduplication decides on.
+    name. A document without any line of its own keeps its text: it is a copy of other
+    documents, which document-level deduplication decides on.
     Null and empty texts stay as they are, and repeated rows are each returned.
     """
     kept = [c for c in docs.columns if c != "removed_lines"]
@@ -83,7 +81,7 @@ def remove_boilerplate(docs: DataFrame, text_column: str = "text", site_column:
     split = joined.withColumn("_lines", F.when(F.col("_flagged").isNotNull(), F.split(text_column, "\n")))
     rest = F.filter("_lines", lambda line: ~F.array_contains("_flagged", F.xxhash64(F.trim(line))))
     cleaned = split.withColumn("_rest", rest).withColumn("_clean", F.array_join("_rest", "\n"))
-    changed = F.coalesce(F.length("_clean") >= (1 - max_share) * F.length(text_column), F.lit(False))
+    changed = F.coalesce(F.exists("_rest", lambda line: F.trim(line) != ""), F.lit(False))
     return cleaned.select(
         *[F.when(changed, F.col("_clean")).otherwise(F.col(c)).alias(c) if c == text_column else c for c in kept],
         F.when(changed, F.size("_lines") - F.size("_rest")).otherwise(0).alias("removed_lines"))

@@ -192,6 +192,12 @@ def test_boilerplate_lines(spark, odd):
     assert line_dedup.remove_boilerplate(odd).count() == len(ODD)
 
 
+def test_short_pages_lose_long_boilerplate(spark):
+    shared = "All rights reserved by the owners of this page and of all pages beside it"
+    docs = spark.createDataFrame([(i, f"own {i}\n{shared}", f"site{i}") for i in range(12)], "doc_id long, text string, source string")
+    assert {r["text"] for r in line_dedup.remove_boilerplate(docs).collect()} == {f"own {i}" for i in range(12)}
+
+
 def test_common_sentences_are_no_boilerplate(spark):
     rng = random.Random(11)
     rows = [(i, _sentence(rng, 9) + "\nIt is." * (i < 24) + "\nAll rights reserved" * (i % 49 == 0), f"site{i % 12}")
