@@ -157,6 +157,14 @@ class ByteNetwork:
                 self.weights[name] = (self.weights[name] - RATE * (1 - 0.95 * step / steps) * scaled).astype(np.float32)
 
 
+def sample_keys(labelled: DataFrame, text_column: str, lang_column: str, per_language: int) -> DataFrame:
+    """The lowest ``per_language`` text hashes of each language (lang, key); copies count once."""
+    lowest = Window.partitionBy("lang").orderBy("key")
+    return (labelled.where(F.col(text_column).isNotNull() & F.col(lang_column).isNotNull())
+            .select(F.col(lang_column).alias("lang"), F.xxhash64(text_column).alias("key")).distinct()
+            .withColumn("rank", F.row_number().over(lowest)).where(F.col("rank") <= per_language).select("lang", "key"))
+
+
 def train_language_network(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang",
                            per_language: int = DOCUMENTS_PER_LANGUAGE, most_words: int = TRAINING_WORDS) -> ByteNetwork:
     """Fit a network to at most ``per_language`` documents of each language.
@@ -166,10 +174,7 @@ def train_language_network(labelled: DataFrame, text_column: str = "text", lang_
     no usable row the network knows no language and every text is undetermined.
     """
     key = F.xxhash64(text_column)
-    lowest = Window.partitionBy("lang").orderBy("key")
-    chosen = (labelled.where(F.col(text_column).isNotNull() & F.col(lang_column).isNotNull())
-              .select(F.col(lang_column).alias("lang"), key.alias("key"))
-              .withColumn("rank", F.row_number().over(lowest)).where(F.col("rank") <= per_language).select("lang", "key").distinct())
+    chosen = sample_keys(labelled, text_column, lang_column, per_language)
     # Equal texts of one language are one sample, cut to the words that training can use.
     texts = (labelled.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text"), key.alias("key"))
              .join(F.broadcast(chosen), ["lang", "key"]).dropDuplicates(["lang", "key"]))

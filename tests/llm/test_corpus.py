@@ -181,6 +181,11 @@ def test_language_accuracy_and_gradients(docs, odd):
         weights[place] += 1e-2
 
 
+def test_copies_take_one_place_of_the_language_sample(spark):
+    docs = spark.createDataFrame([(f"text {i}", "en") for i in range(5) for _ in range(4)], "text string, lang string")
+    assert language.sample_keys(docs, "text", "lang", 4).count() == 4
+
+
 def test_boilerplate_lines(spark, odd):
     rng = random.Random(4)
     rows = [(i, f"{_sentence(rng, 20)}\nAll rights reserved\nfew sites {i % 9}", f"site{i % 12}") for i in range(48)]
