@@ -13,12 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgregistry.llm import (bpe, chat_format, decontamination, language, line_dedup, near_dedup, nearest,
-                             secret_scan, sharding, token_counts)
+from orgregistry.llm import (alignment, bpe, chat_format, decontamination, language, line_dedup, near_dedup, nearest,
+                             periodic_runs, secret_scan, sharding, token_counts, top_scores)
 
 SHARDS = 24
 CONTEXT_TOKENS = 512
 NEIGHBOURS = 20
+BEST_MATCHES, SCALE = 10, 1024
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,6 +30,10 @@ def vocabulary_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_model_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def shard_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every document; shard sizes differ by one row at most."""
     plan = sharding.assign_shards(_table(spark, folder, "documents"), SHARDS)
@@ -132,3 +137,34 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                           token_counts.token_count(spark, "text", vocabulary_file()).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The exact best matches of every hundredth embedding, in whole-number arithmetic."""
+    vectors = _table(spark, folder, "embeddings").select(
+        "vec_id", top_scores.quantized("embedding", SCALE).alias("vector"))
+    return top_scores.highest_scores(vectors, F.col("id") % 100 == 0, BEST_MATCHES)
+
+
+def linked_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, weighed by the whole corpus."""
+    linked = alignment.linked_tokens(_table(spark, folder, "documents"), vocabulary_file(), piece_model_file(),
+                                     told=lambda groups: hashlib.sha256(groups.encode()).hexdigest())
+    return linked.withColumnRenamed("groups", "groups_sha256")
+
+
+def collapsed_repetitions(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document, the longest one, and digests of all runs and of
+    the text without their repetitions."""
+    found = docs.select("doc_id", periodic_runs.periodic_runs("text").alias("f")).select("doc_id", "f.*")
+    # The longest run; of equally long ones the first, then the one with the shorter period.
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"]).alias("minus"), r["start"].alias("start"), r["period"].alias("period"))))
+    told = F.array_join(F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", *[r[name].cast("string") for name in ("start", "length", "period")]), F.lit("\n"))), "")
+    rows = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("l"),
+                        F.sha2(told, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    length = -F.col("l.minus")
+    return rows.select("doc_id", "n_runs", F.col("l.start").alias("start"), length.alias("length"),
+                       F.col("l.period").alias("period"), F.floor(1000 * length / F.col("l.period")).alias("exponent_milli"),
+                       "runs_sha256", "collapsed_sha256")
