@@ -13,12 +13,13 @@ from __future__ import annotations
 from collections.abc import Collection
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgregistry.config import SAXONY, Region
 from orgregistry.operators import subset as subset_ops
 from orgregistry.session import cut_lineage
+from orgregistry.sinks.files import stored_state
 from orgregistry.sources import dumps, releases
 from orgregistry.tables import Tables
 
@@ -27,17 +28,16 @@ PLACE_FIELDS = ("locations", "addresses", "country")
 
 
 def _input_state(tables: Tables) -> tuple:
-    """Size and modification time of every input table, to tell a changed folder apart."""
-    from pyarrow.fs import FileType
+    """What tells a changed input folder apart, for the tables that shared results come from."""
+    return tuple(stored_state(tables.spark, tables.path(name)) for name in ("raw_records", "release_pages"))
 
-    from orgregistry.sinks.files import _fs
 
-    state = []
-    for name in ("raw_records", "release_pages"):
-        fs, path = _fs(tables.path(name))
-        info = fs.get_file_info(path)
-        state.append((name, info.type != FileType.NotFound and info.size, info.mtime_ns))
-    return tuple(state)
+def _all_known(members: DataFrame) -> DataFrame:
+    broken = [f"release {r['release_id']}, {r['member']}" for r in
+              members.where("schema_version = 'error'").select("release_id", "member").take(5)]
+    if broken:
+        raise ValueError(f"cannot tell the schema version of {'; '.join(broken)}")
+    return members
 
 
 _SHARED: dict[tuple, "Registry"] = {}
@@ -51,8 +51,8 @@ class Registry:
         """The registry of ``root`` for this session, reused by every job that asks.
 
         Jobs of one session over unchanged inputs share the materialized member table
-        and newest subset instead of deriving them again; a changed input folder (size
-        or modification time of its dump or release tables) gets a fresh registry.
+        and newest subset instead of deriving them again; a changed input folder (files,
+        size or modification time of its dump or release tables) gets a fresh registry.
         """
         probe = cls(spark, root, region)
         key = (spark.sparkContext.applicationId, root.rstrip("/"), region, _input_state(probe.tables))
@@ -96,11 +96,20 @@ class Registry:
 
     def parsed(self, fields: Collection[str] | None = None) -> DataFrame:
         """The rows of used members with the named record fields parsed (None: all)."""
-        return dumps.parse_used_rows(self.tables.raw_records, self.members, fields)
+        return dumps.parse_used_rows(self.tables.raw_records, self.known_members, fields)
 
     def decoded(self, fields: Collection[str] | None = None) -> DataFrame:
         """The decoded records of every release with the named record fields (None: all)."""
-        return dumps.decoded_records(self.tables.raw_records, self.members, fields)
+        return dumps.decoded_records(self.tables.raw_records, self.known_members, fields)
+
+    @cached_property
+    def known_members(self) -> DataFrame:
+        """The member table, once every member's version is certain.
+
+        A release that cannot be read is an error: without it, all of its records would seem
+        to be removed and added again.
+        """
+        return _all_known(self.members)
 
     @cached_property
     def subset(self) -> DataFrame:
@@ -112,11 +121,7 @@ class Registry:
     # --- one release --------------------------------------------------------------
     def release_members(self, release_id: int | None) -> DataFrame:
         """The member table of one release; a member of undecidable version is an error."""
-        members = cut_lineage(dumps.detect_schema(self.release_raw(release_id)))
-        broken = [r["member"] for r in members.where("schema_version = 'error'").select("member").take(5)]
-        if broken:
-            raise ValueError(f"release {release_id}: cannot tell the schema version of {', '.join(broken)}")
-        return members
+        return _all_known(cut_lineage(dumps.detect_schema(self.release_raw(release_id))))
 
     def release_subset(self, release_id: int | None, region: Region | None = None) -> DataFrame:
         raw = self.release_raw(release_id)
@@ -132,6 +137,16 @@ class Registry:
         """The decoded records of the newest release with the named record fields (None: all)."""
         return dumps.decoded_records(self.release_raw(self.latest_id), self.newest_members, fields)
 
+    def newest_records(self, names: Collection[str], **columns: Column) -> DataFrame:
+        """One row per key of the newest release with the given columns.
+
+        Of repeated records the one with the highest row position counts. ``names`` are the
+        record fields that the columns read.
+        """
+        rows = dumps.decoded_preferred(self.newest_decoded(names), self.newest_members)
+        kept = F.struct(*[column.alias(name) for name, column in columns.items()])
+        return rows.groupBy("key").agg(F.max_by(kept, "row_pos").alias("r")).select("key", "r.*")
+
     @cached_property
     def newest_subset(self) -> DataFrame:
         """The newest release's subset, materialized once: every newest-release job

@@ -46,6 +46,20 @@ def qualified(spark: SparkSession, path: str) -> str:
     return hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop).toString()
 
 
+def stored_state(spark: SparkSession, path: str) -> tuple | None:
+    """Bytes, files, folders and last change of what is stored at ``path``; None if nothing is.
+
+    Asked of Spark's own filesystem, so any path that Spark can read will do.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = hadoop.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(hadoop):
+        return None
+    size = store.getContentSummary(hadoop)
+    return (size.getLength(), size.getFileCount(), size.getDirectoryCount(),
+            store.getFileStatus(hadoop).getModificationTime())
+
+
 def write_text_file(uri: str, text: str) -> None:
     """Write one UTF-8 text file, replacing it in a single rename when possible."""
     fs, path = _fs(uri)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = (
     "raw_records", "release_pages", "companions", "issues", "issue_comments",
     "known_links", "code_labels", "search_requests", "snapshot_writes", "current_switches",
+    "incoming_members",
 )
 
 
@@ -40,15 +41,13 @@ class Tables:
         A table stored as a folder of part files streams that folder; a table
         stored as a single file streams its folder, restricted to that file name.
         """
-        from pyarrow.fs import FileType
-
-        from orgregistry.sinks.files import _fs
+        from orgregistry.sinks.files import stored_state
 
         path = self.path(name)
         schema = self.spark.read.parquet(path).schema
         reader = (self.spark.readStream.schema(schema)
                   .option("maxFilesPerTrigger", max_files_per_trigger))
-        fs, local = _fs(path)
-        if fs.get_file_info(local).type == FileType.Directory:
+        _, _, folders, _ = stored_state(self.spark, path)
+        if folders:
             return reader.parquet(path)
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(self.root)

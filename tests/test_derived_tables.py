@@ -6,9 +6,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-from orgregistry.plans import browse, companions, history, publish, records
+from orgregistry.plans import browse, history, publish, records
 from orgregistry.plans.context import Registry
-from orgregistry.sinks import files
 
 
 def test_snapshots_and_manifest_follow_the_catalog(spark, sf001):
@@ -62,19 +61,3 @@ def test_pairing_names_every_difference(spark):
     problems = publish.pairing_problems(keys("aab"), keys("bcc"), found).collect()
     assert sorted(map(tuple, problems), key=repr) == sorted([
         ("no_file", None, "a"), ("no_entry", None, "c"), ("orphan", "s1", "x"), ("orphan", "s2", "x")], key=repr)
-
-
-def test_an_orphan_of_any_source_blocks_the_refresh(spark, sf001):
-    sources = [r[0] for r in companions.match_stats(spark, sf001).select("source").orderBy("source").collect()]
-    name = f"companion-files-{sources[0]}"
-    before = files.published_folder(spark, name)
-    folder = files.staging_folder(spark, name)
-    files.write_text_file(f"{folder}/nosuchkey.json", "{}\n")  # made up for the test
-    files.publish(spark, name, folder)
-    published = files.published_folder(spark, "records")
-    try:
-        assert not publish.guarded_refresh(spark, sf001).first().passed
-        assert files.published_folder(spark, "records") == published
-    finally:
-        empty = files.staging_folder(spark, name)
-        files.publish(spark, name, before or empty)

@@ -63,3 +63,6 @@ def test_undecidable_newest_release_is_an_error(spark, sf001, tmp_path):
         f"{tmp_path}/raw_records.parquet")
     with pytest.raises(ValueError, match="release 7.*dump.json"):
         Registry(spark, str(tmp_path), release_id=7).newest_members
+    # Jobs over all releases fail as well: without it, its records would seem to come and go.
+    with pytest.raises(ValueError, match="release 7.*dump.json"):
+        Registry(spark, str(tmp_path)).decoded()

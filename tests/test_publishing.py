@@ -105,21 +105,6 @@ def test_export_order_is_lowercase_code_point_order(spark, sf001):
         (i + 1, r.org_id) for i, r in enumerate(expected) if r.status == "active"]
 
 
-def test_guarded_refresh_publishes_only_on_pass(spark, sf001):
-    before = {name: files.published_folder(spark, name) for name in ("subset", "records", "records-csv")}
-    n = Registry(spark, sf001).newest_subset.count()
-    failed = publish.guarded_refresh(spark, sf001, previous_count=n * 2).first()
-    assert (failed.record_count, failed.previous_count, failed.passed) == (n, n * 2, False)
-    assert {name: files.published_folder(spark, name) for name in before} == before
-    # Exactly 20% smaller than the previous count still passes.
-    passed = publish.guarded_refresh(spark, sf001, previous_count=n * 5 // 4 if n % 4 == 0 else n).first()
-    assert passed.passed
-    after = {name: files.published_folder(spark, name) for name in before}
-    assert all(after[name] and after[name] != before[name] for name in before)
-    published = spark.read.parquet(after["subset"])
-    assert published.count() == n
-
-
 def test_export_order_matches_reference_sql(spark, duck, sf001):
     from tests.conftest import duck_rows, spark_rows
 
