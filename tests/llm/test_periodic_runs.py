@@ -45,12 +45,12 @@ def test_long_repetitions():
 
 
 def test_text_columns(spark):
-    loop = "to be " * 7 + " or\xa0not"
+    loop = "to be " * 7 + "\u2003or\xa0not"
     texts = [None, "", " \n", "once only", loop, "x " * 30_000]
     found = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").select(
         periodic_runs("text").alias("f")).select("f.*").collect()
     assert [[tuple(run) for run in r.runs] for r in found] == [[], [], [], [], [(0, 14, 2)], [(0, 30_000, 1)]]
-    assert [r.collapsed for r in found] == ["", "", "", "once only", "to be  or\xa0not", "x"]
+    assert [r.collapsed for r in found] == ["", "", "", "once only", "to be \u2003or\xa0not", "x"]
 
 
 def test_job_digests(spark):
