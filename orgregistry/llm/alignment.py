@@ -10,9 +10,8 @@ other, as needed to compare or distil models with different vocabularies.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,8 @@ from orgregistry.session import cut_lineage
 
 # Id pairs that are sent to every executor at once (about 40 MB); more are joined by a shuffle.
 BROADCAST_PAIRS = 1_000_000
+# Remembered groups of more than one token a side per Python worker; afterwards they start afresh.
+GROUPS_KEPT = 100_000
 # Characters of a text that are split into tokens at once, at a place where tokens end anyway.
 CHUNK = 1 << 16
 
@@ -62,7 +63,19 @@ class PieceSide:
         return bytes([int(piece[3:5], 16)]) if self.model.is_byte(token) else piece.replace(_SPACE_MARK, " ").encode()
 
     def encode(self, text: str) -> list[int]:
-        return self.model.encode(text, num_threads=1)
+        return self.model.encode_as_ids(text, num_threads=1)
+
+    def normalized(self, text: str) -> str:
+        """What the pieces of a text add up to."""
+        return self.model.normalize(text).replace(_SPACE_MARK, " ")
+
+
+class _Written(dict):
+    """A single link as a group in writing, ``a|b``, made up once per id pair."""
+
+    def __missing__(self, link: int) -> str:
+        self[link] = told = f"{link >> 32}|{link & 0xFFFFFFFF}"
+        return told
 
 
 class Aligner:
@@ -70,55 +83,61 @@ class Aligner:
 
     def __init__(self, vocabulary_text: str, model: bytes):
         self.a, self.b = ByteLevelSide(vocabulary_text), PieceSide(model)
-        self.a_sizes, self.b_sizes = [list(map(len, side.bytes_of)) for side in (self.a, self.b)]
-
-    def tokens(self, text: str | None) -> tuple[list[int], list[int]]:
-        """The ids of both sides; none where a side does not give back the text's bytes."""
-        if not text:
-            return [], []
-        spaced = " " + text
-        a, b, whole = self.a.encode(spaced), self.b.encode(text), spaced.encode()
-        same = all(b"".join(map(side.bytes_of.__getitem__, ids)) == whole for side, ids in ((self.a, a), (self.b, b)))
-        return (a, b) if same else ([], [])
-
-    def groups(self, a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, int]]:
-        """Slices (a_from, a_to, b_from, b_to) between neighbouring ends that both sides have."""
-        a_ends = dict(zip(accumulate(map(self.a_sizes.__getitem__, a)), range(1, len(a) + 1)))
-        b_ends = dict(zip(accumulate(map(self.b_sizes.__getitem__, b)), range(1, len(b) + 1)))
-        i = j = 0
-        for end in sorted(a_ends.keys() & b_ends.keys()):
-            to, b_to = a_ends[end], b_ends[end]
-            yield i, to, j, b_to
-            i, j = to, b_to
-
-    def links(self, a: list[int], b: list[int]) -> Iterator[tuple[int, int]]:
-        """The id pairs of one group whose tokens share a byte."""
-        i = j = 0
+        self.a_sizes, self.b_sizes = [np.array(list(map(len, side.bytes_of))) for side in (self.a, self.b)]
+        self.written = _Written()
+        self.larger: dict[tuple[int, ...], tuple[str, list[int]]] = {}
+
+    def groups(self, a: np.ndarray, b: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the groups end in each list: behind the tokens whose end both sides have.
+
+        None are found unless both sides end after ``size`` bytes.
+        """
+        a_ends, b_ends = [dict(zip(np.cumsum(sizes[ids]).tolist(), range(1, len(ids) + 1)))
+                          for sizes, ids in ((self.a_sizes, a), (self.b_sizes, b))]
+        common = sorted(a_ends.keys() & b_ends.keys()) if size in a_ends and size in b_ends else []
+        return tuple(np.fromiter(map(ends.__getitem__, common), np.int64, len(common)) for ends in (a_ends, b_ends))
+
+    def _larger(self, a: list[int], b: list[int]) -> tuple[str, list[int]]:
+        """A group in writing, and a link for every two of its tokens that share a byte."""
+        links, i, j = [a[0] << 32 | b[0]], 0, 0
         a_end, b_end = self.a_sizes[a[0]], self.b_sizes[b[0]]
-        while True:
-            yield a[i], b[j]
-            if a_end == b_end:  # the end of the group
-                return
+        while a_end != b_end:  # equal ends are the end of the group
             if a_end < b_end:
                 i += 1
                 a_end += self.a_sizes[a[i]]
             else:
                 j += 1
                 b_end += self.b_sizes[b[j]]
-
-    def align(self, text: str | None) -> tuple[list[int], list[int], list[str], list[int]]:
-        """Ids of both sides, the groups as ``a1,a2|b1``, and links as a id * 2^32 + b id."""
-        a, b = self.tokens(text)
-        told, links = [], []
-        for i, to, j, b_to in self.groups(a, b):
-            if to - i == 1 == b_to - j:
-                told.append(f"{a[i]}|{b[j]}")
-                links.append(a[i] << 32 | b[j])
-            else:
-                x, y = a[i:to], b[j:b_to]
-                told.append(",".join(map(str, x)) + "|" + ",".join(map(str, y)))
-                links += [left << 32 | right for left, right in self.links(x, y)]
-        return a, b, told, links
+            links.append(a[i] << 32 | b[j])
+        return ",".join(map(str, a)) + "|" + ",".join(map(str, b)), links
+
+    def align(self, text: str | None) -> tuple[int, int, list[str], np.ndarray]:
+        """Tokens of both sides, the groups as ``a1,a2|b1``, and links as a id * 2^32 + b id."""
+        nothing = 0, 0, [], np.zeros(0, np.int64)
+        # Byte-level tokens always give back the text; pieces give back the normalized one.
+        if not text or self.b.normalized(text) != " " + text:
+            return nothing
+        a, b = self.a.encode(" " + text), self.b.encode(text)
+        a_ids, b_ids = np.array(a, np.int64), np.array(b, np.int64)
+        a_to, b_to = self.groups(a_ids, b_ids, len(text.encode()) + 1)
+        if not len(a_to):
+            return nothing
+        # Most groups are one token on each side, and their only link.
+        links = a_ids[a_to - 1] << 32 | b_ids[b_to - 1]
+        told = list(map(self.written.__getitem__, links.tolist()))
+        a_from, b_from = np.append(0, a_to[:-1]), np.append(0, b_to[:-1])
+        larger = (a_to - a_from > 1) | (b_to - b_from > 1)
+        at, more = np.flatnonzero(larger), []
+        for group, i, to, j, end in zip(*(part.tolist() for part in (at, a_from[at], a_to[at], b_from[at], b_to[at]))):
+            key = (*a[i:to], -1, *b[j:end])
+            found = self.larger.get(key)
+            if found is None:
+                if len(self.larger) >= GROUPS_KEPT:
+                    self.larger.clear()
+                found = self.larger[key] = self._larger(a[i:to], b[j:end])
+            told[group] = found[0]
+            more += found[1]
+        return len(a), len(b), told, np.append(links[~larger], np.array(more, np.int64))
 
 
 @lru_cache(maxsize=2)
@@ -147,9 +166,9 @@ def aligned_texts(docs: DataFrame, text_column: str, vocabulary_file: str, model
         aligner = _aligner(*shared.value)
         counts, groups, pairs, times = [], [], [], []
         for text in texts:
-            a, b, parts, links = aligner.align(text.as_py())
-            distinct, number = np.unique(np.array(links, np.int64), return_counts=True)
-            counts.append((len(a), len(b), len(parts), len(links)))
+            n_a, n_b, parts, links = aligner.align(text.as_py())
+            distinct, number = np.unique(links, return_counts=True)
+            counts.append((n_a, n_b, len(parts), len(links)))
             groups.append(told(";".join(parts)) if parts else "")
             pairs.append(distinct)
             times.append(number)
