@@ -61,6 +61,14 @@ def _v1_label(label: Column) -> Column:
             .when(kind.startswith("OBJECT"), F.try_variant_get(label, "$.label", "string")))
 
 
+def all_names() -> Column:
+    """Every name as stored: v2 names; v1 name, labels and aliases."""
+    v1 = F.concat(F.array(F.col("r1.name")),
+                  F.transform(F.coalesce(F.col("r1.labels"), F.array().cast("array<variant>")), _v1_label),
+                  F.coalesce(F.col("r1.aliases"), _empty()))
+    return _by_version(F.transform(names(), lambda n: n["value"]), v1)
+
+
 def alt_names(display: Column | None = None) -> Column:
     """Labels and aliases minus the display name, acronyms, empties and repeats."""
     display = display_name() if display is None else display

@@ -137,13 +137,13 @@ class Registry:
         """The decoded records of the newest release with the named record fields (None: all)."""
         return dumps.decoded_records(self.release_raw(self.latest_id), self.newest_members, fields)
 
-    def newest_records(self, names: Collection[str], **columns: Column) -> DataFrame:
+    def newest_records(self, parsed: Collection[str], /, **columns: Column) -> DataFrame:
         """One row per key of the newest release with the given columns.
 
-        Of repeated records the one with the highest row position counts. ``names`` are the
+        Of repeated records the one with the highest row position counts. ``parsed`` are the
         record fields that the columns read.
         """
-        rows = dumps.decoded_preferred(self.newest_decoded(names), self.newest_members)
+        rows = dumps.decoded_preferred(self.newest_decoded(parsed), self.newest_members)
         kept = F.struct(*[column.alias(name) for name, column in columns.items()])
         return rows.groupBy("key").agg(F.max_by(kept, "row_pos").alias("r")).select("key", "r.*")
 
