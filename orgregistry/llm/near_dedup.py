@@ -232,13 +232,41 @@ def _with_partners(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(met.where("partners > 0"), key)
 
 
-def _across_parts(rows: DataFrame, key: str) -> DataFrame:
-    """All pairs (a, b) under one key whose parts differ; one of them is outside the main part."""
+def _across_parts(rows: DataFrame, key: str, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) under one key whose parts differ and that can be similar.
+
+    One of the two is outside the main part. It meets the members of small parts one by one,
+    but a large part only as a whole: the members of a part are near copies, so most texts
+    beside it are ruled out by the shingles they share with any of them.
+    """
+    parts = rows.groupBy(key, "root").agg(F.count(F.lit(1)).alias("n"))
     outside = rows.where("root != main").select(key, F.col("id").alias("one"), F.col("root").alias("root_one"))
-    met = outside.join(rows.select(key, "id", "root"), key).where("root != root_one")
+    few = rows.select(key, "id", "root").join(parts.where(F.col("n") <= FEW), [key, "root"], "left_semi")
+    met = outside.join(few, key).where("root != root_one").select("one", "id")
+    large = cut_lineage(outside.join(parts.where(F.col("n") > FEW), key).where("root != root_one")
+                        .select("one", "root").distinct())
+    if not large.isEmpty():
+        met = met.union(_members_in_reach(large, rows.select("id", "root").distinct(), texts, similarity))
     return met.select(F.least("id", "one").alias("a"), F.greatest("id", "one").alias("b")).distinct()
 
 
+def _members_in_reach(beside: DataFrame, members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (one, id) of texts and the members of parts (root) that they can be similar to.
+
+    A text shares no more shingles with a member than with all of them together, and needs
+    ``similarity`` of its own. Each text meets the distinct shingles of a part, not its members.
+    """
+    members = cut_lineage(members.join(beside.select("root").distinct(), "root", "left_semi"))
+    named = members.select("id").union(beside.select("one")).distinct()
+    sets = cut_lineage(texts.join(named, "id", "left_semi").dropDuplicates(["id"]).select("id", shingle_set("text").alias("set")))
+    whole = members.join(sets, "id").select("root", F.explode("set").alias("shingle")).distinct()
+    own = beside.join(sets.withColumnRenamed("id", "one"), "one").select(
+        "one", "root", F.size("set").alias("size"), F.explode("set").alias("shingle"))
+    shared = own.join(whole, ["root", "shingle"]).groupBy("one", "root", "size").agg(F.count(F.lit(1)).alias("common"))
+    near = cut_lineage(shared.where(F.col("common") >= similarity * F.col("size") - 1e-6).select("one", "root"))
+    return near.join(members, "root").select("one", "id")
+
+
 def _pairs_of_large_groups(grouped: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b) that link all parts of large band groups that can be linked.
 
@@ -255,7 +283,7 @@ def _pairs_of_large_groups(grouped: DataFrame, texts: DataFrame, similarity: flo
     place = F.row_number().over(Window.partitionBy("id").orderBy("partners", "shingle")) + alone
     placed = cut_lineage(_with_partners(each, "shingle").withColumn("place", place))
     first = F.col("place") <= F.col("size") - F.ceil(similarity * F.col("size") - 1e-6) + 1
-    rare = _across_parts(placed.where(first & (F.col("partners") <= FEW)), "shingle")
+    rare = _across_parts(placed.where(first & (F.col("partners") <= FEW)), "shingle", texts, similarity)
 
     common = cut_lineage(placed.where(F.col("partners") > FEW).groupBy("id", "size").agg(
         F.count(F.lit(1)).alias("common"), F.xxhash64(F.array_sort(F.collect_list("shingle"))).alias("same")))
@@ -310,7 +338,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     # What is still apart: all pairs of small groups, and those of large ones that can be similar.
     apart = cut_lineage(_with_partners(shared.select("band", "id").join(components(links), "id", "left")
                                        .select("band", "id", F.coalesce("root", "id").alias("root")), "band"))
-    rest = _across_parts(apart.where(F.col("partners") <= FEW), "band")
+    rest = _across_parts(apart.where(F.col("partners") <= FEW), "band", texts, similarity)
     large = apart.where(F.col("partners") > FEW)
     if not large.isEmpty():
         rest = rest.union(_pairs_of_large_groups(large, texts, similarity)).distinct()
