@@ -8,12 +8,12 @@ through the network once per task and counts as often as it occurs.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +28,9 @@ STEPS, BATCH, RATE = 1000, 256, 0.01
 PIECE = 24
 WORDS_KEPT = 300_000
 
-_WORD = re.compile(r"[^\W\d_]{1,%d}" % PIECE)
+# Letters alone: digits such as superscripts and Roman numerals are none.
+WORD = r"\p{L}{1,%d}" % PIECE
+_WORD = regex.compile(WORD)
 
 
 def words_in(text: str | None) -> list[str]:
@@ -175,12 +177,11 @@ def train_language_network(labelled: DataFrame, text_column: str = "text", lang_
     """
     key = F.xxhash64(text_column)
     chosen = sample_keys(labelled, text_column, lang_column, per_language)
-    # Equal texts of one language are one sample, cut to the words that training can use.
+    # Equal texts of one language are one sample, and its words are drawn from the whole text.
     texts = (labelled.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text"), key.alias("key"))
              .join(F.broadcast(chosen), ["lang", "key"]).dropDuplicates(["lang", "key"]))
-    words = texts.select("lang", F.explode(F.slice(F.regexp_extract_all(
-        F.lower("text"), F.lit(r"\p{L}{1,%d}" % PIECE), F.lit(0)), 1, 10_000)).alias("word"))
-    rows = words.orderBy(F.xxhash64("lang", "word", F.rand(1)), "lang", "word").limit(most_words).toPandas()
+    words = texts.select("lang", "key", F.posexplode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("at", "word"))
+    rows = words.orderBy(F.xxhash64("lang", "key", "at"), "lang", "key", "at").limit(most_words).select("lang", "word").toPandas()
     network = ByteNetwork(sorted(rows["lang"].unique()))
     if len(rows):
         labels = rows["lang"].map({x: i for i, x in enumerate(network.languages)}).to_numpy()

@@ -187,6 +187,11 @@ def shingle_set(texts: pa.Array) -> pa.Array:
     return _per_slice(_shingle_sets, pa.list_(pa.int32()))(texts)
 
 
+def _sets(docs: DataFrame) -> DataFrame:
+    """The shingle set of each id; of several texts the smallest one counts."""
+    return cut_lineage(docs.groupBy("id").agg(F.min("text").alias("text")).select("id", shingle_set("text").alias("set")))
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) of document ids whose shingle sets have at least ``similarity``.
 
@@ -194,8 +199,7 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataF
     """
     # Written first, so that its size is known and a small one spares the texts a shuffle.
     named = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    sets = cut_lineage(docs.join(named, "id", "left_semi").dropDuplicates(["id"])
-                       .select("id", shingle_set("text").alias("set")))
+    sets = _sets(docs.join(named, "id", "left_semi"))
     with_b = pairs.join(sets.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b")
     both = with_b.join(sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a")
     common = F.size(F.array_intersect("set_a", "set_b"))
@@ -258,7 +262,7 @@ def _members_in_reach(beside: DataFrame, members: DataFrame, texts: DataFrame, s
     """
     members = cut_lineage(members.join(beside.select("root").distinct(), "root", "left_semi"))
     named = members.select("id").union(beside.select("one")).distinct()
-    sets = cut_lineage(texts.join(named, "id", "left_semi").dropDuplicates(["id"]).select("id", shingle_set("text").alias("set")))
+    sets = _sets(texts.join(named, "id", "left_semi"))
     whole = members.join(sets, "id").select("root", F.explode("set").alias("shingle")).distinct()
     own = beside.join(sets.withColumnRenamed("id", "one"), "one").select(
         "one", "root", F.size("set").alias("size"), F.explode("set").alias("shingle"))
@@ -276,7 +280,7 @@ def _pairs_of_large_groups(grouped: DataFrame, texts: DataFrame, similarity: flo
     if their widespread shingles are the same, so the shortest of them stands for the rest.
     """
     members = cut_lineage(grouped.select("id", "root").distinct())
-    sets = cut_lineage(texts.join(members, "id").dropDuplicates(["id"]).select("id", "root", shingle_set("text").alias("set")))
+    sets = _sets(texts.join(members, "id", "left_semi")).join(members, "id")
     each = sets.select("id", "root", F.size("set").alias("size"), F.explode("set").alias("shingle"))
     # Shingles of one part link nothing, but they have places in the order of their texts.
     alone = F.col("size") - F.count(F.lit(1)).over(Window.partitionBy("id"))
@@ -304,7 +308,8 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     """One row per document: its id and ``class_id``, the smallest id of its class.
 
     A class holds equal texts and texts linked, directly or through others, by a shingle
-    similarity of at least ``similarity``. Rows that share an id are one document. A null
+    similarity of at least ``similarity``. Rows that share an id are one document, compared by
+    the smallest of their texts. A null
     text, or a null id, makes a class of its own; texts without words are joined only
     when equal. Other columns are not read.
     """

@@ -181,6 +181,12 @@ def test_language_accuracy_and_gradients(docs, odd):
         weights[place] += 1e-2
 
 
+def test_digits_are_no_letters(spark):
+    network = language.train_language_network(spark.createDataFrame([("ein Haus", "de"), ("a house", "en")], "text string, lang string"))
+    found = spark.createDataFrame([("100² ½ Ⅷ",), ("x²",)], "text string").select(language.language_of("text", network)["lang"].alias("l"))
+    assert [r.l == "und" for r in found.collect()] == [True, False]
+
+
 def test_copies_take_one_place_of_the_language_sample(spark):
     docs = spark.createDataFrame([(f"text {i}", "en") for i in range(5) for _ in range(4)], "text string, lang string")
     assert language.sample_keys(docs, "text", "lang", 4).count() == 4
@@ -268,6 +274,18 @@ def test_near_duplicates_within_one_template(spark):
     assert found == {i: i % 150 for i in range(300)}
 
 
+def test_large_parts_are_met_as_a_whole(spark):
+    rng = random.Random(11)
+    words = _sentence(rng, 200).split()
+    texts = [" ".join([*words[:i], f"edit{i}", *words[i + 1:]]) for i in range(200)]  # near copies, one part
+    texts += [" ".join([*words[:120], *_sentence(rng, 80).split()]), " ".join([*words[:190], *_sentence(rng, 10).split()])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    rows = spark.createDataFrame([(i, 0 if i < 200 else i, 7) for i in range(202)], "id long, root long, band long")
+    met = near_dedup._across_parts(near_dedup._with_partners(rows, "band"), "band", docs, 0.8).collect()
+    # The first text beside the part shares too little with all of it, so it meets none of its members.
+    assert {(r.a, r.b) for r in met} == {(i, 201) for i in range(201)}
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(3000, 16)) * rng.uniform(0.5, 2, (3000, 1))
@@ -304,3 +322,21 @@ def test_pipeline_on_odd_rows(spark, odd, sf001):
         done = stage(spark, done, sf001)
     assert {r["doc_id"] for r in done.collect()} == {None, 6}
     assert os.path.basename(VOCABULARY).endswith(".json")
+
+
+def test_pipeline_keeps_columns_of_any_name(spark, sf001):
+    rng = random.Random(12)
+    texts = [_sentence(rng, 40) for _ in range(4)]
+    rows = [(i, text, "en", "a", len(text), f"mine {i}") for i, text in enumerate([*texts, texts[0]])]
+    rows += [(3, "a " + texts[3], "en", "a", 1, "mine 5")]  # one id, two texts
+    names = ("items", "n_hit", "_text", "_found", "_lines", "removed_lines")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, mine string")
+    docs = docs.select("*", *[F.col("mine").alias(name) for name in names]).drop("mine")
+    done = docs
+    for _, stage in corpus_pipeline.STAGES:
+        done = stage(spark, done, sf001)
+    assert done.columns == [*docs.columns, "token_ids"]
+    found = {r.doc_id: r for r in done.collect()}
+    assert found.keys() == {0, 1, 2, 3} and found[3].text == min(texts[3], "a " + texts[3])
+    assert all(r[name] == r["items"] for r in found.values() for name in names)
+    assert [found[i]["items"] for i in range(3)] == ["mine 0", "mine 1", "mine 2"]
