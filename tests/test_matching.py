@@ -12,12 +12,15 @@ import unicodedata
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from orgregistry.functions import fields
 from orgregistry.functions.text import fold_literal
 from orgregistry.operators.edits import within_edits
+from orgregistry.operators.linkage import link_by_names
 from orgregistry.plans import audits, companions, matching
 from orgregistry.plans.context import Registry
+from orgregistry.sinks import files
 
 
 def _edits(a, b):
@@ -131,3 +134,32 @@ def test_regional_output(spark, sf001, reg):
     found = {(r.year, r.type): (r.organizations, r.works, r.oa_works, r.cited_by)
              for r in companions.regional_output(spark, sf001).collect()}
     assert expected and found == expected
+
+
+def test_companions_find_their_records_by_name(spark, sf001, reg):
+    names, ids = {}, {}
+    for r in reg.newest_records(["names", "name", "labels", "aliases"], id=F.col("id"), names=fields.all_names()).collect():
+        ids[r.id] = r.key
+        for name in filter(None, map(fold_literal, r.names)):
+            names.setdefault(name, set()).add(r.key)
+    rows = {r.ingest_seq: r for r in matching.companion_linkage(spark, sf001).collect()}
+    entities = reg.tables.companions.collect()
+    assert len(rows) == len(entities) and all((r.key is not None) == ((r.probability or 0) >= 0.9) for r in rows.values())
+    known = [(c, ids[c.registry_id]) for c in entities if c.registry_id in ids]
+    given = [rows[c.ingest_seq].key == key for c, key in known if rows[c.ingest_seq].key is not None]
+    clear = [rows[c.ingest_seq].key == key for c, key in known if names.get(fold_literal(c.display_name)) == {key}]
+    assert sum(given) >= 0.95 * len(given) and sum(clear) >= 0.9 * len(clear) and len(clear) > 50
+    quality = spark.read.parquet(files.published_folder(spark, "linkage-quality")).first()
+    assert (quality.entities, quality.precision) == (len(known), sum(given) / len(given))
+
+
+def test_shared_names_single_out_no_record(spark):
+    records = [(f"k{i:03}", [f"name {i}", "institute"]) for i in range(60)] + [("twin1", ["twin", "one"]), ("twin2", ["twin", "two"])]
+    entities = [(i, f"name {i}", ["institute"] if i % 2 else []) for i in range(50)]
+    entities += [(100, "institute", []), (101, "twin", []), (102, "twin", ["two"]), (103, "nobody", ["no one"]), (104, "", [])]
+    found = link_by_names(spark.createDataFrame(entities, "entity long, main string, further array<string>"),
+                          spark.createDataFrame(records, "key string, names array<string>"))
+    rows = {r.entity: r for r in found.collect()}
+    assert len(rows) == len(entities) and all(rows[i].key == f"k{i:03}" for i in range(50))
+    assert [rows[i].key for i in range(100, 105)] == [None, None, "twin2", None, None]
+    assert rows[100].probability < 0.1 and rows[101].probability <= 0.5 and rows[103].probability is None
