@@ -234,4 +234,5 @@ def language_of(text: Column | str, network: ByteNetwork) -> Column:
             langs, scores = reader.predict(texts)
             yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
-    return identify(text)
+    # Otherwise a filter on the language is moved below it and runs the network once more.
+    return identify.asNondeterministic()(text)
