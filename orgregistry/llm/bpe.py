@@ -35,8 +35,8 @@ _WORDS = re.compile(f"[{WHITE_SPACE}]*+[{_LETTERS}]++(?![^\\x00-\\x7f])|[{WHITE_
 class PrefixEncoder:
     """Encodes texts under one vocabulary and decodes ids."""
 
-    def __init__(self, vocabulary_text: str):
-        known = vocabulary(vocabulary_text)
+    def __init__(self, vocabulary_text: str, words_kept: int = WORDS_KEPT):
+        known, self.words_kept = vocabulary(vocabulary_text), words_kept
         self.bytes_of, self.specials = known.bytes_of, known.specials
         self.rank = {pair: i for i, pair in enumerate(known.merges)}
         self.parts = dict(zip(known.made, known.merges))
@@ -112,7 +112,7 @@ class PrefixEncoder:
             if len(pieces) > 1:  # a word and its punctuation: the word is often known without it
                 return b"".join([self.words.get(piece) or self._word(piece) for piece in pieces])
         packed = array("i", self.encode_piece(word)).tobytes()
-        if len(self.words) >= WORDS_KEPT:
+        if len(self.words) >= self.words_kept:
             self.words.clear()
         if len(word) <= 64:
             self.words[word] = packed
@@ -134,20 +134,22 @@ class PrefixEncoder:
 
 
 @lru_cache(maxsize=2)
-def _encoder(vocabulary_text: str) -> PrefixEncoder:
-    return PrefixEncoder(vocabulary_text)
+def _encoder(vocabulary_text: str, words_kept: int = WORDS_KEPT) -> PrefixEncoder:
+    return PrefixEncoder(vocabulary_text, words_kept)
 
 
-def bpe_encode(spark: SparkSession, text: Column | str, vocabulary_file: str) -> Column:
+def bpe_encode(spark: SparkSession, text: Column | str, vocabulary_file: str, words_kept: int = WORDS_KEPT) -> Column:
     """The token ids of a text column as ``array<int>``; null and empty texts have none.
 
-    Special-token strings inside texts become their one id; no tokens are added.
+    Special-token strings inside texts become their one id; no tokens are added. Texts of any
+    length are encoded whole. Workers remember up to ``words_kept`` words; fewer take less
+    memory and more time.
     """
     shared = spark.sparkContext.broadcast(read_vocabulary_file(vocabulary_file))
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(shared.value)
+        encoder = _encoder(shared.value, words_kept)
         packed = [encoder.encode_packed(t.as_py() or "") for t in texts]
         ends = np.cumsum([0, *map(len, packed)]) // 4
         values = pa.array(np.frombuffer(b"".join(packed), np.int32))
