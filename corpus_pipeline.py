@@ -18,6 +18,8 @@ from orgregistry.session import fresh_dir
 
 # The columns that stages read.
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+# Words that encoding remembers: few, because workers of earlier stages still hold memory.
+WORDS_KEPT = 150_000
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -75,7 +77,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add the token ids of each text."""
-    return docs.withColumn("token_ids", bpe.bpe_encode(spark, "text", vocabulary_file()))
+    return docs.withColumn("token_ids", bpe.bpe_encode(spark, "text", vocabulary_file(), WORDS_KEPT))
 
 
 STAGES = [
