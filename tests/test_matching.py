@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orgregistry.functions import fields
 from orgregistry.functions.text import fold_literal
-from orgregistry.operators.edits import within_edits
+from orgregistry.operators.edits import meeting_pairs, within_edits
 from orgregistry.operators.linkage import link_by_names
 from orgregistry.plans import audits, companions, matching
 from orgregistry.plans.context import Registry
@@ -53,6 +53,16 @@ def test_edits_equal_brute_force(spark):
     assert {tuple(r) for r in within_edits(table, table).collect()} == expected
 
 
+def _made_up(pattern, count=200):
+    rng = random.Random(9)
+    return sorted({pattern.format("".join(rng.choices("abcdefghijklmnoprstuvwz", k=8))) for _ in range(count)})
+
+
+def test_words_with_a_common_ending_are_not_all_compared(spark):
+    table = spark.createDataFrame([(t,) for t in _made_up("{}stadt")], "t string")
+    assert {(r.searched, r.stored) for r in meeting_pairs(table, table).collect()} == {(t, t) for (t,) in table.collect()}
+
+
 @pytest.fixture(scope="module")
 def reg(spark, sf001):
     return Registry.shared(spark, sf001)
