@@ -63,11 +63,11 @@ def upsert_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(SCHEMA).parquet(versions[seen]) if versions else spark.createDataFrame([], SCHEMA)
 
 
-def streaming_companion_latest(spark: SparkSession, root: str, max_files_per_trigger: int = 1) -> DataFrame:
+def streaming_companion_latest(spark: SparkSession, root: str, max_bytes_per_trigger: int = 1 << 30) -> DataFrame:
     """The latest entity per (source, registry id) after reading the companion stream to its end."""
     tables = Tables(spark, root)
     folder = stream_folder(spark, "companion-latest", root)
-    stream = tables.stream("companions", max_files_per_trigger)
+    stream = tables.stream("companions", max_bytes_per_trigger)
     updates = latest_entity(stream)
 
     def write(batch: DataFrame, batch_id: int) -> None:

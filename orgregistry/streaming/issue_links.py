@@ -53,13 +53,13 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*names)
 
 
-def streaming_issue_links(spark: SparkSession, root: str, max_files_per_trigger: int = 1) -> DataFrame:
+def streaming_issue_links(spark: SparkSession, root: str, max_bytes_per_trigger: int = 1 << 30) -> DataFrame:
     """The merged link map after reading the issue and comment streams to their end."""
     reg = Registry.shared(spark, root)
     keys = reg.newest_subset.select("key").distinct()
     folder = stream_folder(spark, "issue-links", root)
-    issues = reg.tables.stream("issues", max_files_per_trigger)
-    comments = reg.tables.stream("issue_comments", max_files_per_trigger)
+    issues = reg.tables.stream("issues", max_bytes_per_trigger)
+    comments = reg.tables.stream("issue_comments", max_bytes_per_trigger)
 
     def from_issues(batch: DataFrame) -> DataFrame:
         found = (ops.title_mentions(batch).withColumn("r", F.lit(1))

@@ -10,8 +10,8 @@ from orgregistry.operators import links
 from orgregistry.plans import companions as comp_jobs
 from orgregistry.plans import curation
 from orgregistry.session import cut_lineage
-from orgregistry.streaming.companions import SCHEMA, latest_entity, streaming_companion_latest, upsert_table
-from orgregistry.streaming.issue_links import streaming_issue_links
+from orgregistry.streaming.companions import SCHEMA, _finished, latest_entity, streaming_companion_latest, upsert_table
+from orgregistry.streaming.issue_links import stream_folder, streaming_issue_links
 
 KEY = "0abcdef12"
 OTHER = "0zzzzzz99"
@@ -72,6 +72,17 @@ def test_streaming_companions_equal_batch(spark, sf001):
     assert streamed == sorted(map(tuple, batch.collect()))
 
 
+def test_small_files_share_a_batch(spark, tmp_path):
+    # Companion rows made up for the test.
+    rows = [("works_index", f"id{i % 10}", f"c{i}", i, i, None, None) for i in range(60)]
+    made = spark.createDataFrame(rows, SCHEMA).withColumnRenamed("companion_id", "id")
+    made.repartition(6).write.parquet(f"{tmp_path}/companions.parquet")
+    latest = {r.registry_id: r.companion_id for r in streaming_companion_latest(spark, str(tmp_path)).collect()}
+    assert latest == {f"id{i % 10}": f"c{i}" for i in range(50, 60)}
+    folder = stream_folder(spark, "companion-latest", str(tmp_path))
+    assert len(_finished(f"{folder}/updates")) == 1
+
+
 def test_match_stats_law(spark, sf001):
     for row in comp_jobs.match_stats(spark, sf001).collect():
         assert row.matched + row.missing == row.total
