@@ -63,6 +63,11 @@ def test_words_with_a_common_ending_are_not_all_compared(spark):
     assert {(r.searched, r.stored) for r in meeting_pairs(table, table).collect()} == {(t, t) for (t,) in table.collect()}
 
 
+def test_names_of_one_pattern_are_not_all_compared(spark):
+    table = spark.createDataFrame([(t,) for t in _made_up("{} university of applied sciences")], "t string")
+    assert meeting_pairs(table, table).distinct().count() < 2 * table.count()
+
+
 @pytest.fixture(scope="module")
 def reg(spark, sf001):
     return Registry.shared(spark, sf001)
