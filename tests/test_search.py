@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 from pyspark.sql import functions as F
 
 from orgregistry.functions.text import casefold_text, fold, fold_literal
 from orgregistry.operators import search
+from orgregistry.operators.ordering import with_global_position
 from orgregistry.plans import browse as browse_jobs
 from orgregistry.plans.context import Registry
 
@@ -102,3 +104,33 @@ def test_result_counts_cover_every_request(spark, sf001):
     assert len(counts) == requests
     total = Registry(spark, sf001).browse.count()
     assert all(r.total == total and 0 <= r.matched <= total for r in counts)
+
+
+def _made_up_search(spark):
+    """Three records and requests of which several ask for the same."""
+    browse = spark.createDataFrame(
+        [("k1", 1, ["museum a", "k1"], "active", ["funder", "archive", "funder"], "Aa"),
+         ("k2", 2, ["a museum", "museum", "k2"], "active", ["archive"], ""),
+         ("k3", 3, ["s:a", "", "k3"], None, None, "Aa")],
+        "key string, browse_pos int, terms array<string>, status string, types array<string>, primary_city string")
+    requests = spark.createDataFrame(
+        [(1, "Museum", None, None, None), (2, "museum", None, None, None), (3, "museum", [], "", None),
+         (4, None, ["archive", "funder", None], None, []), (5, None, ["archive", "funder", None], None, []),
+         (6, None, None, "Aa", []), (7, "", None, None, []), (8, "s:a", None, None, []), (9, "zoo", None, None, None)],
+        "request_id long, q string, types array<string>, city string, statuses array<string>")
+    return browse, requests
+
+
+FOUND = {1: [1, 2], 2: [1, 2], 3: [1, 2], 4: [1, 2], 5: [1, 2], 6: [1, 3], 7: [1, 2, 3], 8: [3], 9: []}
+
+
+def _gathers_pairs(df) -> bool:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return re.search(r"Aggregate\(keys?=\[[^\]]*\bkey#", plan) is not None
+
+
+def test_name_search_gathers_no_pairs(spark):
+    found = search.name_search(*_made_up_search(spark))
+    by_text = {n: {1: [1, 2], 2: [1, 2], 3: [1, 2], 8: [3], 9: []}.get(n, [1, 2, 3]) for n in FOUND}
+    assert sorted(map(tuple, found.collect())) == [(n, f"k{k}") for n, keys in by_text.items() for k in keys]
+    assert not _gathers_pairs(found)
