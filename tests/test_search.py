@@ -134,3 +134,9 @@ def test_name_search_gathers_no_pairs(spark):
     by_text = {n: {1: [1, 2], 2: [1, 2], 3: [1, 2], 8: [3], 9: []}.get(n, [1, 2, 3]) for n in FOUND}
     assert sorted(map(tuple, found.collect())) == [(n, f"k{k}") for n, keys in by_text.items() for k in keys]
     assert not _gathers_pairs(found)
+
+
+def test_result_counts_gather_no_pairs(spark):
+    counts = search.result_counts(*_made_up_search(spark))
+    assert {r.request_id: (r.matched, r.total) for r in counts.collect()} == {n: (len(keys), 3) for n, keys in FOUND.items()}
+    assert not _gathers_pairs(counts)
