@@ -140,3 +140,16 @@ def test_result_counts_gather_no_pairs(spark):
     counts = search.result_counts(*_made_up_search(spark))
     assert {r.request_id: (r.matched, r.total) for r in counts.collect()} == {n: (len(keys), 3) for n, keys in FOUND.items()}
     assert not _gathers_pairs(counts)
+
+
+def test_equal_requests_are_ranked_once(spark, monkeypatch):
+    ranked = []
+
+    def watched(df, *args, **kwargs):
+        ranked.append(df.count())
+        return with_global_position(df, *args, **kwargs)
+
+    monkeypatch.setattr(search, "with_global_position", watched)
+    found = search.faceted_search(*_made_up_search(spark)).collect()
+    assert sorted(map(tuple, found)) == [(n, f"k{k}", pos) for n, keys in FOUND.items() for pos, k in enumerate(keys, 1)]
+    assert ranked == [10]  # of 16 rows in all
