@@ -8,10 +8,11 @@ import unicodedata
 from pyspark.sql import functions as F
 
 from orgregistry.functions.text import casefold_text, fold, fold_literal
-from orgregistry.operators import search
+from orgregistry.operators import ordering, search
 from orgregistry.operators.ordering import with_global_position
 from orgregistry.plans import browse as browse_jobs
 from orgregistry.plans.context import Registry
+from orgregistry.session import cut_lineage
 
 
 # Names, terms and search requests built in these tests are made up for the test.
@@ -153,3 +154,21 @@ def test_equal_requests_are_ranked_once(spark, monkeypatch):
     found = search.faceted_search(*_made_up_search(spark)).collect()
     assert sorted(map(tuple, found)) == [(n, f"k{k}", pos) for n, keys in FOUND.items() for pos, k in enumerate(keys, 1)]
     assert ranked == [10]  # of 16 rows in all
+
+
+def test_more_ranked_rows_take_more_tasks(spark, monkeypatch):
+    sorted_rows = []
+
+    def watched(df):
+        stored = cut_lineage(df)
+        if "_mid" in df.columns:
+            by_task = stored.groupBy(F.shiftright("_mid", 33).alias("task")).count()
+            sorted_rows.append(by_task.agg(F.max("count")).first()[0])
+        return stored
+
+    monkeypatch.setattr(search, "SORTED_ROWS", 100, raising=False)
+    monkeypatch.setattr(ordering, "cut_lineage", watched)
+    pairs = spark.range(2000).select((F.col("id") % 2).alias("wish"), (F.col("id") * 3).alias("browse_pos"))
+    ranked = search.with_group_position(pairs, "wish", "browse_pos")
+    assert ranked.where("pos != floor(browse_pos / 6) + 1").isEmpty() and ranked.count() == 2000
+    assert len(sorted_rows) == 1 and sorted_rows[0] <= 200
