@@ -286,6 +286,18 @@ def test_large_parts_are_met_as_a_whole(spark):
     assert {(r.a, r.b) for r in met} == {(i, 201) for i in range(201)}
 
 
+def test_excerpts_do_not_meet_the_members_of_a_large_part(spark):
+    # Made-up texts: forty near copies, two excerpts of half their length and one more near copy.
+    page = [f"word{n}" for n in range(100)]
+    texts = {n: " ".join([*page, f"end{n}"]) for n in range(40)}
+    texts |= {50: " ".join(page[:50]), 51: " ".join(page[50:]), 52: " ".join(page[2:])}
+    docs = spark.createDataFrame(list(texts.items()), "id long, text string")
+    beside = docs.where("id >= 50").selectExpr("id as one", "0L as root")
+    members = docs.where("id < 40").selectExpr("id", "0L as root")
+    met = near_dedup._members_in_reach(beside, members, docs, 0.8).collect()
+    assert sorted(map(tuple, met)) == [(52, n) for n in range(40)]
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(3000, 16)) * rng.uniform(0.5, 2, (3000, 1))
