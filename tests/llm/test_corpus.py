@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -262,6 +263,16 @@ def test_repeated_passages_are_candidates():
     assert all({*a} & {*b} for a, b in zip(once, often))
 
 
+@pytest.mark.parametrize("hashes, kind", [(near_dedup._band_hashes, pa.int64()), (near_dedup._shingle_sets, pa.int32())])
+def test_hashing_takes_little_memory_beside_the_texts(hashes, kind):
+    texts = pa.array([" ".join(f"w{i * j % 9973}" for j in range(300)) for i in range(1, 3001)])
+    tracemalloc.start()
+    near_dedup._per_slice(hashes, pa.list_(kind))(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * texts.nbytes
+
+
 def test_near_duplicates_within_one_template(spark):
     rng, texts = random.Random(9), []
     template = _sentence(rng, 441)
