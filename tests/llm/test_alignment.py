@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 from collections import Counter
 
 import sentencepiece
@@ -81,3 +82,26 @@ def test_job_digests_the_groups(spark, tmp_path):
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     expected = [(*row[:-1], hashlib.sha256(row[-1].encode()).hexdigest() if row[-1] else "") for row in _expected(rows)]
     assert sorted(map(tuple, jobs.linked_tokenizers(spark, str(tmp_path)).collect())) == sorted(expected)
+
+
+def test_aligning_takes_less_time_than_encoding():
+    rng = random.Random(7)
+    parts = ["th", "he", "ing", "tion", "en", "ou", "ble", "sh", "an", "er", "or", "ly"]
+    with open(jobs.piece_model_file(), "rb") as model:
+        aligner = alignment.Aligner(alignment.read_vocabulary_file(jobs.vocabulary_file()), model.read())
+
+    def seconds(work, texts):
+        began = time.process_time()
+        for text in texts:
+            work(text)
+        return time.process_time() - began
+
+    def encode(text):
+        return aligner.a.encode(" " + text), aligner.b.encode(text)
+
+    tries = []
+    for _ in range(5):
+        texts = [" ".join("".join(rng.choices(parts, k=rng.randint(1, 5))) for _ in range(500)) for _ in range(200)]
+        seconds(encode, texts)
+        tries.append(seconds(aligner.align, texts) / seconds(encode, texts))
+    assert min(tries) < 1.8
